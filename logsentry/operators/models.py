@@ -20,46 +20,71 @@ def _c(n: float) -> float:
     return 2.0 * (math.log(n - 1.0) + 0.5772156649015329) - 2.0 * (n - 1.0) / n
 
 
-def _build_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int):
-    feat, thr, left, right, size, depth = [], [], [], [], [], []
-    stack = [(np.arange(len(X)), 0, -1, False)]
-    while stack:
-        idx, d, parent, is_right = stack.pop()
-        node = len(feat)
-        if parent >= 0:
-            (right if is_right else left)[parent] = node
-        feat.append(-1), thr.append(0.0), left.append(-1), right.append(-1)
-        size.append(len(idx)), depth.append(d)
-        if d >= max_depth or len(idx) <= 1:
-            continue
-        sub = X[idx]
-        lo, hi = sub.min(axis=0), sub.max(axis=0)
-        cand = np.flatnonzero(hi > lo)
-        if len(cand) == 0:
-            continue
-        f = int(cand[rng.integers(len(cand))])
-        t = float(rng.uniform(lo[f], hi[f]))
-        feat[node], thr[node] = f, t
-        mask = sub[:, f] < t
-        stack.append((idx[~mask], d + 1, node, True))
-        stack.append((idx[mask], d + 1, node, False))
-    return (np.array(feat), np.array(thr), np.array(left), np.array(right), np.array(size), np.array(depth))
-
-
-def _path_lengths(tree, X: np.ndarray) -> np.ndarray:
-    feat, thr, left, right, size, depth = tree
-    node = np.zeros(len(X), dtype=int)
-    rows = np.arange(len(X))
-    while True:
-        f = feat[node]
+def _grow_forest(X: np.ndarray, rng: np.random.Generator, n_trees: int, psi: int, max_depth: int):
+    """Grow ``n_trees`` isolation trees at once, one level per step, with heap-numbered nodes.
+
+    Returns per-tree arrays (feature, threshold, size); feature -1 marks a leaf.
+    """
+    n, nf = X.shape
+    width = 2 ** (max_depth + 1)
+    feat = np.full((n_trees, width), -1, dtype=np.int64)
+    thr = np.zeros((n_trees, width))
+    size = np.zeros((n_trees, width), dtype=np.int64)
+    idx = np.stack([rng.choice(n, psi, replace=False) for _ in range(n_trees)])
+    rows = X[idx.reshape(-1)]
+    tree = np.repeat(np.arange(n_trees), psi)
+    node = np.zeros(n_trees * psi, dtype=np.int64)
+    active = np.ones(n_trees * psi, dtype=bool)
+    for depth in range(max_depth + 1):
+        key = tree * width + node
+        order = np.argsort(key[active], kind="stable")
+        act_idx = np.flatnonzero(active)[order]
+        if len(act_idx) == 0:
+            break
+        k = key[act_idx]
+        starts = np.flatnonzero(np.r_[True, k[1:] != k[:-1]])
+        counts = np.diff(np.r_[starts, len(k)])
+        gk = k[starts]
+        gt, gn = gk // width, gk % width
+        size[gt, gn] = counts
+        vals = rows[act_idx]
+        lo = np.minimum.reduceat(vals, starts, axis=0)
+        hi = np.maximum.reduceat(vals, starts, axis=0)
+        splittable = (hi > lo) & (counts[:, None] > 1) & (depth < max_depth)
+        pick = np.where(splittable, rng.random((len(starts), nf)), -1.0)
+        f = np.argmax(pick, axis=1)
+        can = splittable.any(axis=1)
+        t = lo[np.arange(len(f)), f] + rng.random(len(f)) * (hi[np.arange(len(f)), f] - lo[np.arange(len(f)), f])
+        feat[gt[can], gn[can]] = f[can]
+        thr[gt[can], gn[can]] = t[can]
+        grp = np.repeat(np.arange(len(starts)), counts)
+        moving = can[grp]
+        go_left = vals[np.arange(len(act_idx)), f[grp]] < t[grp]
+        new_node = np.where(go_left, 2 * node[act_idx] + 1, 2 * node[act_idx] + 2)
+        node[act_idx] = np.where(moving, new_node, node[act_idx])
+        active[act_idx] = moving
+    return feat, thr, size
+
+
+def _forest_path_lengths(forest, X: np.ndarray, max_depth: int) -> np.ndarray:
+    feat, thr, size = forest
+    n_trees = feat.shape[0]
+    m = len(X)
+    tree = np.repeat(np.arange(n_trees), m)
+    pt = np.tile(np.arange(m), n_trees)
+    node = np.zeros(n_trees * m, dtype=np.int64)
+    depth = np.zeros(n_trees * m)
+    for _ in range(max_depth + 1):
+        f = feat[tree, node]
         internal = f >= 0
         if not internal.any():
             break
-        go_left = X[rows, np.where(internal, f, 0)] < thr[node]
-        nxt = np.where(go_left, left[node], right[node])
+        go_left = X[pt, np.where(internal, f, 0)] < thr[tree, node]
+        nxt = np.where(go_left, 2 * node + 1, 2 * node + 2)
         node = np.where(internal, nxt, node)
-    leaf_c = np.array([_c(s) for s in size])
-    return depth[node] + leaf_c[node]
+        depth = depth + internal
+    c = np.vectorize(_c, otypes=[float])(size[tree, node])
+    return (depth + c).reshape(n_trees, m).mean(axis=0)
 
 
 def isolation_forest_scores(train: np.ndarray, test: np.ndarray, n_trees: int = 200, sample: int = 256,
@@ -69,11 +94,8 @@ def isolation_forest_scores(train: np.ndarray, test: np.ndarray, n_trees: int =
     n = len(train)
     psi = min(sample, n)
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
-    total = np.zeros(len(test))
-    for _ in range(n_trees):
-        idx = rng.choice(n, psi, replace=False)
-        total += _path_lengths(_build_tree(train[idx], rng, max_depth), test)
-    mean_path = total / n_trees
+    forest = _grow_forest(train, rng, n_trees, psi, max_depth)
+    mean_path = _forest_path_lengths(forest, test, max_depth)
     score = np.power(2.0, -mean_path / max(_c(psi), 1e-12))
     return score - 0.5
 
@@ -126,3 +148,122 @@ def autoencoder_scores(train: np.ndarray, test: np.ndarray, hidden=(16, 8, 16),
             p -= lr * mh / (np.sqrt(vh) + eps)
     out = forward(test)[-1]
     return np.mean((out - test) ** 2, axis=1)
+
+
+def isolation_forest_batch(trains: list[np.ndarray], tests: list[np.ndarray], n_trees: int = 200,
+                           sample: int = 256, seed: int = 42) -> list[np.ndarray]:
+    """``isolation_forest_scores`` for several (train, test) pairs, grown together."""
+    rng = np.random.default_rng(seed)
+    nf = trains[0].shape[1]
+    psis = [min(sample, len(t)) for t in trains]
+    max_depth = int(math.ceil(math.log2(max(max(psis), 2))))
+    depth_cap = np.repeat([int(math.ceil(math.log2(max(p, 2)))) for p in psis], n_trees)
+    parts, tree_ids = [], []
+    for b, (tr, psi) in enumerate(zip(trains, psis)):
+        for t in range(n_trees):
+            idx = rng.choice(len(tr), psi, replace=False)
+            parts.append(tr[idx])
+            tree_ids.append(np.full(psi, b * n_trees + t))
+    rows = np.vstack(parts) if parts else np.zeros((0, nf))
+    rows_t = np.ascontiguousarray(rows.T)
+    tree = np.concatenate(tree_ids)
+    total_trees = len(trains) * n_trees
+    width = 2 ** (max_depth + 1)
+    feat = np.full((total_trees, width), -1, dtype=np.int64)
+    thr = np.zeros((total_trees, width))
+    size = np.zeros((total_trees, width), dtype=np.int64)
+    node = np.zeros(len(rows), dtype=np.int64)
+    active = np.ones(len(rows), dtype=bool)
+    for depth in range(max_depth + 1):
+        act_idx = np.flatnonzero(active)
+        if len(act_idx) == 0:
+            break
+        key = tree[act_idx] * width + node[act_idx]
+        order = np.argsort(key, kind="stable")
+        act_idx, k = act_idx[order], key[order]
+        starts = np.flatnonzero(np.r_[True, k[1:] != k[:-1]])
+        counts = np.diff(np.r_[starts, len(k)])
+        gt, gn = k[starts] // width, k[starts] % width
+        size[gt, gn] = counts
+        vals_t = rows_t[:, act_idx]
+        lo = np.minimum.reduceat(vals_t, starts, axis=1).T
+        hi = np.maximum.reduceat(vals_t, starts, axis=1).T
+        splittable = (hi > lo) & (counts[:, None] > 1) & (depth < depth_cap[gt])[:, None]
+        pick = np.where(splittable, rng.random((len(starts), nf)), -1.0)
+        f = np.argmax(pick, axis=1)
+        can = splittable.any(axis=1)
+        ar = np.arange(len(f))
+        t = lo[ar, f] + rng.random(len(f)) * (hi[ar, f] - lo[ar, f])
+        feat[gt[can], gn[can]] = f[can]
+        thr[gt[can], gn[can]] = t[can]
+        grp = np.repeat(ar, counts)
+        moving = can[grp]
+        go_left = vals_t[f[grp], np.arange(len(act_idx))] < t[grp]
+        child = np.where(go_left, 2 * node[act_idx] + 1, 2 * node[act_idx] + 2)
+        node[act_idx] = np.where(moving, child, node[act_idx])
+        active[act_idx] = moving
+    out = []
+    for b, (te, psi) in enumerate(zip(tests, psis)):
+        sl = slice(b * n_trees, (b + 1) * n_trees)
+        mean_path = _forest_path_lengths((feat[sl], thr[sl], size[sl]), te, max_depth)
+        out.append(np.power(2.0, -mean_path / max(_c(psi), 1e-12)) - 0.5)
+    return out
+
+
+def autoencoder_batch(trains: list[np.ndarray], tests: list[np.ndarray], hidden=(16, 8, 16), max_iter: int = 500,
+                      seed: int = 42, batch: int = 200, lr: float = 1e-3, alpha: float = 1e-4) -> list[np.ndarray]:
+    """``autoencoder_scores`` for several (train, test) pairs, trained side by side as one tensor model."""
+    rng = np.random.default_rng(seed)
+    B = len(trains)
+    nf = trains[0].shape[1]
+    sizes = [nf, *hidden, nf]
+    L = len(sizes) - 1
+    W, b = [], []
+    for i in range(L):
+        bound = math.sqrt(6.0 / (sizes[i] + sizes[i + 1]))
+        W.append(rng.uniform(-bound, bound, (B, sizes[i], sizes[i + 1])))
+        b.append(rng.uniform(-bound, bound, (B, 1, sizes[i + 1])))
+    params = W + b
+    m = [np.zeros_like(p) for p in params]
+    v = [np.zeros_like(p) for p in params]
+    b1, b2, eps = 0.9, 0.999, 1e-8
+    ns = np.array([len(t) for t in trains])
+    bs = int(min(batch, ns.max()))
+    eff = np.minimum(ns, batch)
+    mask = (np.arange(bs)[None, :] < eff[:, None]).astype(float)[:, :, None]
+    padded = np.zeros((B, int(ns.max()), nf))
+    for i, t in enumerate(trains):
+        padded[i, :len(t)] = t
+
+    def forward(X):
+        acts = [X]
+        for i in range(L):
+            z = acts[-1] @ W[i] + b[i]
+            acts.append(np.maximum(z, 0.0) if i < L - 1 else z)
+        return acts
+
+    for step in range(1, max_iter + 1):
+        idx = np.stack([np.r_[rng.choice(n, e, replace=False), np.zeros(bs - e, dtype=int)]
+                        for n, e in zip(ns, eff)])
+        X = padded[np.arange(B)[:, None], idx]
+        acts = forward(X)
+        delta = (acts[-1] - X) * mask / eff[:, None, None]
+        gW, gb = [None] * L, [None] * L
+        for i in range(L - 1, -1, -1):
+            gW[i] = np.transpose(acts[i], (0, 2, 1)) @ delta + alpha * W[i] / eff[:, None, None]
+            gb[i] = delta.sum(axis=1, keepdims=True)
+            if i > 0:
+                delta = (delta @ np.transpose(W[i], (0, 2, 1))) * (acts[i] > 0)
+        grads = gW + gb
+        for j, (p, g) in enumerate(zip(params, grads)):
+            m[j] = b1 * m[j] + (1 - b1) * g
+            v[j] = b2 * v[j] + (1 - b2) * g * g
+            p -= lr * (m[j] / (1 - b1 ** step)) / (np.sqrt(v[j] / (1 - b2 ** step)) + eps)
+    out = []
+    for i, te in enumerate(tests):
+        x = te[None]
+        for li in range(L):
+            z = x @ W[li][i:i + 1] + b[li][i:i + 1]
+            x = np.maximum(z, 0.0) if li < L - 1 else z
+        out.append(np.mean((x[0] - te) ** 2, axis=1))
+    return out

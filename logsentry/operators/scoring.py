@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsentry.operators.models import autoencoder_scores as _ae
-from logsentry.operators.models import isolation_forest_scores as _iforest
+from logsentry.operators.models import autoencoder_batch as _ae_batch
+from logsentry.operators.models import isolation_forest_batch as _iforest_batch
 from logsentry.schemas import FEATURE_NAMES, K
 
 DAY = 86400
@@ -86,45 +86,65 @@ def zscore_scores(features: DataFrame, min_rows: int = 30, lookback: int = DAY)
         "z_raw", F.aggregate("z", F.lit(0.0), lambda a, b: a + b) / len(FEATURE_NAMES))
 
 
-def _model_input(features: DataFrame, min_rows: int) -> DataFrame:
-    train = training_pairs(features, min_rows).select("window_start", F.lit(0).alias("role"),
-                                                      F.col("train_window_start").alias("row_window"), *K,
-                                                      *FEATURE_NAMES)
-    score = features.select("window_start", F.lit(1).alias("role"), F.col("window_start").alias("row_window"), *K,
-                            *FEATURE_NAMES)
-    return train.unionByName(score).select("window_start", "role", "row_window", *K,
-                                           *[F.col(f).cast("double").alias(f) for f in FEATURE_NAMES])
-
-
-def _fit_per_window(features: DataFrame, fit, out_col: str, min_rows: int) -> DataFrame:
-    schema = f"window_start timestamp, project string, cluster string, namespace string, service string, {out_col} double"
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["role", "row_window", *K]).reset_index(drop=True)
-        train = pdf[pdf["role"] == 0][FEATURE_NAMES].to_numpy(dtype=float)
-        test_df = pdf[pdf["role"] == 1]
-        test = test_df[FEATURE_NAMES].to_numpy(dtype=float)
-        if len(train) == 0:
-            train = test
-        scores = fit(train, test)
-        out = test_df[["window_start", *K]].copy()
-        out[out_col] = np.asarray(scores, dtype=float)
+def _hour_groups(features: DataFrame, lookback: int = DAY, group_seconds: int = 3600) -> DataFrame:
+    """Feature rows copied to every hour group whose windows may train on them.
+
+    A row at time r trains windows in (r, r + lookback], so it joins the groups from its own
+    hour to the hour of r + lookback: about 26 copies per row instead of one per window.
+    """
+    r = _secs()
+    first = F.floor(r / group_seconds)
+    last = F.floor((r + lookback) / group_seconds)
+    return features.select("window_start", *K, *[F.col(f).cast("double").alias(f) for f in FEATURE_NAMES],
+                           F.explode(F.sequence(first, last)).alias("group"))
+
+
+def model_scores(features: DataFrame, min_rows: int = 30, lookback: int = DAY, trees: int = 200,
+                  hidden=(16, 8, 16), max_iter: int = 500, seed: int = 42, group_seconds: int = 3600) -> DataFrame:
+    """iso_raw and ae_raw of every feature row; one grouped-map call fits one hour of windows."""
+    schema = ("window_start timestamp, project string, cluster string, namespace string, service string, "
+              "iso_raw double, ae_raw double")
+
+    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        group = int(key[0])
+        pdf = pdf.sort_values(["window_start", *K]).reset_index(drop=True)
+        secs = pdf["window_start"].astype("int64").to_numpy() // 10**9 if pdf["window_start"].dt.tz is None \
+            else pdf["window_start"].dt.tz_convert(None).astype("int64").to_numpy() // 10**9
+        X = pdf[FEATURE_NAMES].to_numpy(dtype=float)
+        lo, hi = group * group_seconds, (group + 1) * group_seconds
+        wins = sorted(set(int(s) for s in secs if lo <= s < hi))
+        trains, tests, owners = [], [], []
+        for w in wins:
+            own = secs == w
+            hist = (secs >= w - lookback) & (secs < w)
+            trains.append(X[hist] if hist.sum() >= min_rows else X[own])
+            tests.append(X[own])
+            owners.append(np.flatnonzero(own))
+        if not wins:
+            return pd.DataFrame(columns=["window_start", *K, "iso_raw", "ae_raw"])
+        iso = _iforest_batch(trains, tests, n_trees=trees, seed=seed)
+        ae = _ae_batch(trains, tests, hidden=tuple(hidden), max_iter=max_iter, seed=seed)
+        rows = np.concatenate(owners)
+        out = pdf.loc[rows, ["window_start", *K]].reset_index(drop=True)
+        out["iso_raw"] = np.concatenate(iso)
+        out["ae_raw"] = np.concatenate(ae)
         return out
 
-    return _model_input(features, min_rows).groupBy("window_start").applyInPandas(run, schema)
+    groups = _hour_groups(features, lookback, group_seconds)
+    # Fitting is CPU-heavy while the input is small: spread the groups over every core
+    # instead of letting adaptive execution coalesce them into a few partitions.
+    spark = features.sparkSession
+    slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return groups.repartition(slots * 2, "group").groupBy("group").applyInPandas(run, schema)
 
 
 def isolation_forest_scores(features: DataFrame, trees: int = 200, seed: int = 42, min_rows: int = 30) -> DataFrame:
-    def fit(train, test):
-        return _iforest(train, test, n_trees=trees, seed=seed)
-    return _fit_per_window(features, fit, "iso_raw", min_rows)
+    return model_scores(features, min_rows, trees=trees, seed=seed).select(*WK, "iso_raw")
 
 
 def autoencoder_scores(features: DataFrame, hidden=(16, 8, 16), max_iter: int = 500, seed: int = 42,
                        min_rows: int = 30) -> DataFrame:
-    def fit(train, test):
-        return _ae(train, test, hidden=tuple(hidden), max_iter=max_iter, seed=seed)
-    return _fit_per_window(features, fit, "ae_raw", min_rows)
+    return model_scores(features, min_rows, hidden=hidden, max_iter=max_iter, seed=seed).select(*WK, "ae_raw")
 
 
 def _minmax(c: str) -> Column:
@@ -180,9 +200,8 @@ def detect_anomalies(features: DataFrame, trees: int = 200, hidden=(16, 8, 16),
                      seed: int = 42) -> DataFrame:
     """Every feature row scored by the three-model ensemble, low risk included."""
     z = zscore_scores(features)
-    iso = isolation_forest_scores(features, trees=trees, seed=seed)
-    ae = autoencoder_scores(features, hidden=hidden, max_iter=max_iter, seed=seed)
-    raw = z.join(iso, WK).join(ae, WK)
+    models = model_scores(features, trees=trees, hidden=hidden, max_iter=max_iter, seed=seed)
+    raw = z.join(models, WK)
     ens = ensemble_scores(raw)
     reasons = explain_anomalies(features, z)
     out = ens.join(reasons, WK)

@@ -303,18 +303,20 @@ def zscore_scores(spark, data_dir):
     return zscores(spark, data_dir)
 
 
+def model_scores(spark, data_dir) -> DataFrame:
+    return stage(spark, data_dir, "model_scores", lambda: SC.model_scores(features(spark, data_dir)))
+
+
 def isolation_forest_scores(spark, data_dir):
-    return stage(spark, data_dir, "iforest", lambda: SC.isolation_forest_scores(features(spark, data_dir)))
+    return model_scores(spark, data_dir).select(*SC.WK, "iso_raw")
 
 
 def autoencoder_scores(spark, data_dir):
-    return stage(spark, data_dir, "autoencoder", lambda: SC.autoencoder_scores(features(spark, data_dir)))
+    return model_scores(spark, data_dir).select(*SC.WK, "ae_raw")
 
 
 def ensemble_scores(spark, data_dir):
-    raw = (zscores(spark, data_dir).join(isolation_forest_scores(spark, data_dir), SC.WK)
-           .join(autoencoder_scores(spark, data_dir), SC.WK))
-    return SC.ensemble_scores(raw)
+    return SC.ensemble_scores(zscores(spark, data_dir).join(model_scores(spark, data_dir), SC.WK))
 
 
 def explain_anomalies(spark, data_dir):
