@@ -105,7 +105,7 @@ def model_scores(features: DataFrame, min_rows: int = 30, lookback: int = DAY, t
     schema = ("window_start timestamp, project string, cluster string, namespace string, service string, "
               "iso_raw double, ae_raw double")
 
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         group = int(key[0])
         pdf = pdf.sort_values(["window_start", *K]).reset_index(drop=True)
         secs = pdf["window_start"].astype("int64").to_numpy() // 10**9 if pdf["window_start"].dt.tz is None \
