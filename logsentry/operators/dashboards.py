@@ -21,6 +21,8 @@ RISK_ORDER = ("critical", "high", "medium", "low")
 # Countries whose traffic lowers the network score.
 WATCHED_COUNTRIES = ("RU", "CN", "KP")
 DAY_LABELS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
+# Last tie-breakers of anomaly orderings, so equal keys still give one order.
+ANOMALY_TIES = ("model", "reason", "llm_summary", "confidence")
 
 
 def _non_inv(df: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def _risk_rank(c: Column) -> Column:
 def ranked_anomalies(anomalies: DataFrame, k: int = 50, **rng) -> DataFrame:
     df = scan_range(anomalies, time_col="created_at", **rng)
     order = [_risk_rank(F.col("risk_level")), F.col("created_at").desc(), *[F.col(c) for c in K],
-             F.col("score").desc()]
+             F.col("score").desc(), *[F.col(c) for c in ANOMALY_TIES]]
     return _topk(df, order, k).select("rank", "created_at", "risk_level", "reason", "service", "namespace",
                                       "llm_summary", "confidence", "model").orderBy("rank")
 
@@ -350,7 +352,7 @@ def rule_match_feed(matches: DataFrame, prefix: str = "iam.", limit: int = 200,
 
 def anomaly_feed(anomalies: DataFrame, limit: int = 200, start=None, end=None) -> DataFrame:
     df = scan_range(anomalies, start=start, end=end, time_col="window")
-    order = [F.col("created_at").desc(), *[F.col(c) for c in K], F.col("score").desc()]
+    order = [F.col("created_at").desc(), *[F.col(c) for c in K], F.col("score").desc(), *[F.col(c) for c in ANOMALY_TIES]]
     top = df.orderBy(*order).limit(limit)
     top = (top.withColumn("_r", F.row_number().over(Window.orderBy(*order)))
            .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy())))
@@ -432,7 +434,7 @@ def top_services(enriched: DataFrame, k: int = 10, start=None, end=None) -> Data
 
 def latest_anomalies(anomalies: DataFrame, k: int = 500, start=None, end=None) -> DataFrame:
     df = scan_range(anomalies, start=start, end=end, time_col="created_at", inclusive_end=True)
-    order = [F.col("created_at").desc(), *[F.col(c) for c in K], F.col("score").desc()]
+    order = [F.col("created_at").desc(), *[F.col(c) for c in K], F.col("score").desc(), *[F.col(c) for c in ANOMALY_TIES]]
     desc = F.when(F.col("reason") != "", F.col("reason")).otherwise(F.col("llm_summary"))
     return _topk(df, order, k).select("rank", F.date_format("created_at", "yyyy-MM-dd HH:mm:ss").alias("time_text"),
                                       "risk_level", "service", "model", F.left(desc, F.lit(80)).alias("description")
