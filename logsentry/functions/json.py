@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 INTEGRAL_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
-# Unicode white space as Python's str.strip() sees it (Java's (?U)\s plus the separators
-# U+001C..U+001F, which Python also counts as space).
-_WS = r"[\s\x1c-\x1f]"
+# The characters Python's str.strip() removes: ASCII controls 9-13 and 28-31, space, NEL, NBSP,
+# and the Unicode space separators, line and paragraph separators.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+              "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 
 def parse(text: Column) -> Column:
@@ -44,7 +45,7 @@ def as_string(x: Column) -> Column:
 
 def strip(s: Column) -> Column:
     """Remove leading and trailing Unicode white space (like Python's str.strip)."""
-    return F.regexp_replace(s, rf"(?U)^{_WS}+|{_WS}+$", "")
+    return F.btrim(s, F.lit(WHITESPACE))
 
 
 def nonblank_string(x: Column) -> Column:

@@ -118,7 +118,8 @@ def classify_outcome(raw: DataFrame) -> DataFrame:
 
 def error_signatures(raw: DataFrame) -> DataFrame:
     df = _with_payload(raw)
-    df = df.select(*RAW_COLUMNS, message_expr(_pv()).alias("_msg"), status_expr(_pv()).alias("_status"),
+    df = df.select(*RAW_COLUMNS, message_expr(_pv()).alias("_msg"),
+                   status_expr(_pv()).alias("_status"),
                    severity_rank(upper_severity(F.col("severity"))).alias("_rank"))
     failure = (F.col("_rank") >= FAILURE_RANK) | (F.col("_status") >= 400)
     return df.select(*RAW_COLUMNS, error_signature(F.col("_msg"), failure).alias("error_signature"))
@@ -127,7 +128,8 @@ def error_signatures(raw: DataFrame) -> DataFrame:
 def display_messages(raw: DataFrame) -> DataFrame:
     df = _with_payload(raw)
     df = df.select(*RAW_COLUMNS,
-                   message_expr(_pv()).alias("_msg"), status_expr(_pv()).alias("_status"),
+                   message_expr(_pv()).alias("_msg"),
+                   status_expr(_pv()).alias("_status"),
                    identity_expr(F.col("user"), _pv()).alias("_identity"),
                    upper_severity(F.col("severity")).alias("_sev"),
                    canonical_service(F.col("service")).alias("_svc"),

@@ -60,37 +60,35 @@ def _first_nonempty(*cols: Column) -> Column:
 
 def cloud_entries_to_raw(entries: DataFrame) -> DataFrame:
     """One raw log row per entry; payload keeps the entry's JSON parts and a canonical message."""
+    # Parse each JSON part once; the next projection reads the variants many times.
+    parsed = entries.select(
+        "timestamp", "severity", "resource", "text_payload", "json_payload", "proto_payload",
+        F.when(F.ltrim(F.col("json_payload")).startswith("{"), J.parse(F.col("json_payload"))).alias("_jv"),
+        F.when(F.ltrim(F.col("proto_payload")).startswith("{"), J.parse(F.col("proto_payload"))).alias("_pv"),
+    )
     labels = F.col("resource.labels")
-    jp_ok = J.json_text_is_object(F.col("json_payload"))
-    pp_ok = J.json_text_is_object(F.col("proto_payload"))
-    pv = F.when(pp_ok, J.parse(F.col("proto_payload")))
-    jv = F.when(jp_ok, J.parse(F.col("json_payload")))
+    jv, pv = F.col("_jv"), F.col("_pv")
+    jp_ok, pp_ok = jv.isNotNull(), pv.isNotNull()
 
     def ps(path: str) -> Column:
         return J.nonempty_string(J.at(pv, path))
 
     text = F.col("text_payload")
-    text_msg = J.strip(text)
     json_msg = F.coalesce(*[J.nonblank_string(J.at(jv, f"$.{k}")) for k in ENTRY_MESSAGE_KEYS])
     status_msg = J.nonblank_string(J.at(pv, "$.status.message"))
-    message = F.coalesce(F.when(text_msg != "", text_msg), json_msg, status_msg)
+    message = F.coalesce(F.nullif(J.strip(text), F.lit("")), json_msg, status_msg)
 
-    label_json = F.to_json(labels)  # to_json drops null fields, keeping only set labels
     payload = F.concat(
         F.lit('{"resource_type":'),
         J.quote(F.coalesce(F.col("resource.type"), F.lit(""))),
-        F.lit(',"labels":'), F.coalesce(label_json, F.lit("{}")),
+        F.lit(',"labels":'), F.coalesce(F.to_json(labels), F.lit("{}")),  # to_json drops null labels
         F.when(jp_ok, F.concat(F.lit(',"jsonPayload":'), F.col("json_payload"))).otherwise(F.lit("")),
-        F.when(text.isNotNull() & (text != ""),
-               F.concat(F.lit(',"textPayload":'), J.quote(text))
-               ).otherwise(F.lit("")),
+        F.when(text.isNotNull() & (text != ""), F.concat(F.lit(',"textPayload":'), J.quote(text))).otherwise(F.lit("")),
         F.when(pp_ok, F.concat(F.lit(',"protoPayload":'), F.col("proto_payload"))).otherwise(F.lit("")),
-        F.when(message.isNotNull(),
-               F.concat(F.lit(',"message":'), J.quote(message)))
-        .otherwise(F.lit("")),
+        F.when(message.isNotNull(), F.concat(F.lit(',"message":'), J.quote(message))).otherwise(F.lit("")),
         F.lit("}"),
     )
-    out = entries.select(
+    out = parsed.select(
         F.date_trunc("second", F.col("timestamp")).alias("timestamp"),
         F.coalesce(labels["project_id"], F.lit("")).alias("project"),
         _first_nonempty(labels["cluster_name"], labels["location"]).alias("cluster"),
