@@ -99,11 +99,34 @@ def _segments(df: DataFrame, partition: list[str], gap_seconds: int, strict: boo
 DEDUP_OUT = "id string, created_at timestamp, fingerprint string, kept boolean, _stored boolean"
 
 
-def _dedup_scan(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["created_at", "_order"]).reset_index(drop=True)
-    last = None
-    kept = []
-    for t, stored in zip(pdf["created_at"], pdf["_stored"]):
+def _scan_partitions(seg: DataFrame, keys: list[str], order: list[str], scan, schema: str) -> DataFrame:
+    """Run ``scan`` over each segment in order: segments are co-partitioned and sorted, and
+    one ``mapInPandas`` call walks a whole partition, so small segments cost no extra calls."""
+    spark = seg.sparkSession
+    slots = max(spark.sparkContext.defaultParallelism, 1)
+    ordered = seg.repartition(slots, *keys).sortWithinPartitions(*keys, *order)
+
+    def run(batches):
+        pending = None
+        for pdf in batches:
+            pdf = pdf if pending is None else pd.concat([pending, pdf], ignore_index=True)
+            # Keep the last segment back until the next batch shows it is complete.
+            last = tuple(pdf.iloc[-1][k] for k in keys)
+            tail = (pdf[keys] == pd.Series(last, index=keys)).all(axis=1)
+            done, pending = pdf[~tail], pdf[tail]
+            if len(done):
+                yield scan(done, keys)
+        if pending is not None and len(pending):
+            yield scan(pending, keys)
+
+    return ordered.mapInPandas(run, schema)
+
+
+def _dedup_scan(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    kept, last, prev_key = [], None, None
+    for seg_key, t, stored in zip(zip(*[pdf[k] for k in keys]), pdf["created_at"], pdf["_stored"]):
+        if seg_key != prev_key:
+            last, prev_key = None, seg_key
         if stored:
             last = t if last is None or t > last else last
             kept.append(True)
@@ -112,8 +135,9 @@ def _dedup_scan(pdf: pd.DataFrame) -> pd.DataFrame:
         kept.append(bool(ok))
         if ok:
             last = t
-    return pd.DataFrame({"id": pdf["id"], "created_at": pdf["created_at"], "fingerprint": pdf["fingerprint"],
-                         "kept": kept, "_stored": pdf["_stored"].astype(bool)})
+    return pd.DataFrame({"id": pdf["id"].values, "created_at": pdf["created_at"].values,
+                         "fingerprint": pdf["fingerprint"].values, "kept": kept,
+                         "_stored": pdf["_stored"].astype(bool).values})
 
 
 def dedup(candidates: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -123,7 +147,7 @@ def dedup(candidates: DataFrame, history: DataFrame | None = None) -> DataFrame:
         c = c.unionByName(history.select("id", "created_at", "fingerprint", F.lit("").alias("_order"),
                                          F.lit(True).alias("_stored")))
     seg = _segments(c, ["fingerprint"], TTL_SECONDS, strict=True)
-    out = seg.groupBy("fingerprint", "_segment").applyInPandas(_dedup_scan, DEDUP_OUT)
+    out = _scan_partitions(seg, ["fingerprint", "_segment"], ["created_at", "_order"], _dedup_scan, DEDUP_OUT)
     return out.filter(~F.col("_stored")).drop("_stored")
 
 
@@ -135,22 +159,21 @@ def dedup_alerts(alerts: DataFrame) -> DataFrame:
 ROUTE_OUT = "id string, created_at timestamp, fingerprint string, channel string, sent int, _seed boolean"
 
 
-def _route_scan(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["created_at", "_seed_first", "_order"]).reset_index(drop=True)
-    last = {c: None for c in CHANNELS}
-    chans, sent = [], []
-    for t, seed, seed_channel in zip(pdf["created_at"], pdf["_seed"], pdf["_seed_channel"]):
+def _route_scan(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    chans, sent, prev_key = [], [], None
+    last = {}
+    for seg_key, t, seed, seed_channel in zip(zip(*[pdf[k] for k in keys]), pdf["created_at"], pdf["_seed"],
+                                              pdf["_seed_channel"]):
+        if seg_key != prev_key:
+            last, prev_key = {c: None for c in CHANNELS}, seg_key
         if seed:
             if seed_channel in last:
                 last[seed_channel] = t
             chans.append(seed_channel)
             sent.append(1)
             continue
-        chosen = None
-        for ch in CHANNELS:
-            if last[ch] is None or (t - last[ch]).total_seconds() >= THROTTLE_SECONDS:
-                chosen = ch
-                break
+        chosen = next((ch for ch in CHANNELS
+                       if last[ch] is None or (t - last[ch]).total_seconds() >= THROTTLE_SECONDS), None)
         if chosen is None:
             chans.append("none")
             sent.append(0)
@@ -158,8 +181,9 @@ def _route_scan(pdf: pd.DataFrame) -> pd.DataFrame:
             last[chosen] = t
             chans.append(chosen)
             sent.append(1)
-    return pd.DataFrame({"id": pdf["id"], "created_at": pdf["created_at"], "fingerprint": pdf["fingerprint"],
-                         "channel": chans, "sent": sent, "_seed": pdf["_seed"].astype(bool)})
+    return pd.DataFrame({"id": pdf["id"].values, "created_at": pdf["created_at"].values,
+                         "fingerprint": pdf["fingerprint"].values, "channel": chans, "sent": sent,
+                         "_seed": pdf["_seed"].astype(bool).values})
 
 
 def route(kept: DataFrame, sent_history: DataFrame | None = None) -> DataFrame:
@@ -172,7 +196,7 @@ def route(kept: DataFrame, sent_history: DataFrame | None = None) -> DataFrame:
                                               F.lit(0).alias("_seed_first")))
     k = k.withColumn("_all", F.lit(0))
     seg = _segments(k, ["_all"], THROTTLE_SECONDS, strict=False)
-    out = seg.groupBy("_segment").applyInPandas(_route_scan, ROUTE_OUT)
+    out = _scan_partitions(seg, ["_segment"], ["created_at", "_seed_first", "_order"], _route_scan, ROUTE_OUT)
     return out.filter(~F.col("_seed")).drop("_seed")
 
 
