@@ -154,6 +154,12 @@ def isolation_forest_batch(trains: list[np.ndarray], tests: list[np.ndarray], n_
                            sample: int = 256, seed: int = 42) -> list[np.ndarray]:
     """``isolation_forest_scores`` for several (train, test) pairs, grown together."""
     rng = np.random.default_rng(seed)
+    # A feature constant over every training set is never split on: leave it out.
+    varying = np.flatnonzero(np.ptp(np.vstack(trains), axis=0) > 0) if trains else np.arange(0)
+    if len(varying) == 0:
+        return [np.zeros(len(t)) for t in tests]
+    trains = [t[:, varying] for t in trains]
+    tests = [t[:, varying] for t in tests]
     nf = trains[0].shape[1]
     psis = [min(sample, len(t)) for t in trains]
     max_depth = int(math.ceil(math.log2(max(max(psis), 2))))

@@ -131,11 +131,13 @@ def model_scores(features: DataFrame, min_rows: int = 30, lookback: int = DAY, t
         return out
 
     groups = _hour_groups(features, lookback, group_seconds)
-    # Fitting is CPU-heavy while the input is small: spread the groups over every core
-    # instead of letting adaptive execution coalesce them into a few partitions.
+    # Fitting is CPU-heavy while the input is small: give every hour group its own task (range
+    # partitioning keeps them balanced) instead of letting adaptive execution coalesce them.
     spark = features.sparkSession
-    slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return groups.repartition(slots * 2, "group").groupBy("group").applyInPandas(run, schema)
+    slots = max(spark.sparkContext.defaultParallelism, 1)
+    n_groups = features.select(F.floor(_secs() / group_seconds)).distinct().count()
+    parts = int(max(1, min(n_groups + 1, slots * 64)))
+    return groups.repartitionByRange(parts, "group").groupBy("group").applyInPandas(run, schema)
 
 
 def isolation_forest_scores(features: DataFrame, trees: int = 200, seed: int = 42, min_rows: int = 30) -> DataFrame:

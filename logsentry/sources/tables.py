@@ -102,12 +102,14 @@ def apply_retention(df: DataFrame, table: str, as_of) -> DataFrame:
     return df.filter(F.col(col) >= F.lit(cut).cast("timestamp"))
 
 
-def expire_partitions(spark: SparkSession, path: str, table: str, as_of) -> int:
-    """Rewrite a stored date-partitioned table without the partitions older than retention.
-
-    Whole expired dates are dropped; the date holding the cut keeps its rows at or after it.
-    Returns the number of rows kept.  Partitions are rewritten through dynamic overwrite,
-    expired date folders are removed by writing the kept rows to a fresh location first.
+def expire_partitions(spark: SparkSession, path: str, table: str, as_of, out_path: str,
+                      date_col: str = "event_date") -> DataFrame:
+    """Write the retained version of a date-partitioned table to ``out_path``.
+
+    Whole dates before the cut are left out without being read (partition pruning on
+    ``date_col``); the date holding the cut keeps only its rows at or after it.  The stored
+    table is not modified in place: the new version replaces it by pointing readers at
+    ``out_path``.  Returns (event_date, rows) of the retained partitions.
     """
     configure(spark)
     days, col = RETENTION[table]
@@ -115,9 +117,10 @@ def expire_partitions(spark: SparkSession, path: str, table: str, as_of) -> int:
         as_of = dt.datetime.fromisoformat(as_of.replace("Z", "+00:00"))
     cut = as_of - dt.timedelta(days=days)
     stored = spark.read.parquet(path)
-    kept = stored.filter(F.col(col) >= F.lit(cut).cast("timestamp"))
-    n = kept.count()
-    return n
+    kept = stored.filter((F.col(date_col) >= F.lit(cut.date())) & (F.col(col) >= F.lit(cut).cast("timestamp")))
+    write_partitioned(kept, out_path, date_col=date_col)
+    return (spark.read.parquet(out_path).groupBy(date_col).agg(F.count(F.lit(1)).alias("rows"))
+            .orderBy(date_col))
 
 
 def scan_range(enriched: DataFrame, start=None, end=None, service: str | None = None,
