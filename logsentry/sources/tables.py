@@ -58,7 +58,10 @@ def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", date_col:
     """
     spark = df.sparkSession
     configure(spark)
-    writer = df.repartition(date_col).write.mode("overwrite").partitionBy(date_col)
+    # No shuffle by date: a day can hold a large share of the rows, so each task writes its own
+    # rows, sorted by date so it keeps one open file per partition, with a cap per file.
+    writer = (df.sortWithinPartitions(date_col).write.mode("overwrite").partitionBy(date_col)
+              .option("maxRecordsPerFile", 5_000_000))
     if fmt == "json":
         writer.json(path)
     else:
