@@ -66,11 +66,12 @@ def lookups(spark, data_dir):
 
 
 def normalized(spark, data_dir) -> DataFrame:
-    return stage(spark, data_dir, "normalized", lambda: N.normalize(raw_logs(spark, data_dir)))
+    return stage(spark, data_dir, "normalized", lambda: N.normalize(raw_logs(spark, data_dir)), whole_stage=False)
 
 
 def enriched(spark, data_dir) -> DataFrame:
-    return stage(spark, data_dir, "enriched", lambda: E.enrich(normalized(spark, data_dir), lookups(spark, data_dir)))
+    return stage(spark, data_dir, "enriched", lambda: E.enrich(normalized(spark, data_dir), lookups(spark, data_dir)),
+                 time_col="timestamp")
 
 
 # ---------------------------------------------------------------- query jobs: sources
@@ -198,7 +199,8 @@ from logsentry.operators import signals as G
 
 
 def features(spark, data_dir) -> DataFrame:
-    return stage(spark, data_dir, "features", lambda: FT.build_window_features(enriched(spark, data_dir)))
+    return stage(spark, data_dir, "features", lambda: FT.build_window_features(enriched(spark, data_dir)),
+                 time_col="window_start")
 
 
 def baselines(spark, data_dir) -> DataFrame:
@@ -263,7 +265,8 @@ def pod_specific_anomaly(spark, data_dir):
 
 def signals(spark, data_dir) -> DataFrame:
     return stage(spark, data_dir, "signals",
-                 lambda: G.detect_anomaly_signals(enriched(spark, data_dir), features(spark, data_dir)))
+                 lambda: G.detect_anomaly_signals(enriched(spark, data_dir), features(spark, data_dir)),
+                 time_col="window_start")
 
 
 def detect_anomaly_signals(spark, data_dir):
@@ -284,7 +287,8 @@ def log_rule_matches(spark, data_dir):
 
 def rule_matches(spark, data_dir) -> DataFrame:
     return stage(spark, data_dir, "rule_matches",
-                 lambda: R.apply_rules(features(spark, data_dir), enriched(spark, data_dir), rules(spark, data_dir)))
+                 lambda: R.apply_rules(features(spark, data_dir), enriched(spark, data_dir), rules(spark, data_dir)),
+                 time_col="window")
 
 
 def apply_detection_rules(spark, data_dir):
@@ -335,7 +339,7 @@ def anomalies(spark, data_dir) -> DataFrame:
         return out.select((F.col("window_start") + F.expr("INTERVAL 5 MINUTES")).alias("created_at"),
                           F.col("window_start").alias("window"), *FT.K, "score", "confidence",
                           F.lit(SC.MODEL_NAME).alias("model"), "risk_level", "reason", F.lit("").alias("llm_summary"))
-    return stage(spark, data_dir, "anomalies", build)
+    return stage(spark, data_dir, "anomalies", build, time_col="window")
 
 
 def detect_anomalies(spark, data_dir):

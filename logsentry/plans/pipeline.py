@@ -16,6 +16,7 @@ from logsentry.operators import rules as R
 from logsentry.operators import scoring as SC
 from logsentry.operators import signals as G
 from logsentry.operators.normalize import normalize
+from logsentry.plans.stages import materialize
 from logsentry.sources.lookups import Lookups
 from logsentry.sources.tables import write_partitioned
 
@@ -51,9 +52,9 @@ def run_window_cycle(raw: DataFrame, lookups: Lookups, rules: list, stored_anoma
         return spark.read.parquet(path).drop("event_date")
 
     norm = save(in_range(normalize(raw), "timestamp"), "normalized_logs", "timestamp")
-    enr_all = E.enrich(normalize(raw), lookups).checkpoint()
+    enr_all = materialize(E.enrich(normalize(raw), lookups), "cycle-enriched", "timestamp")
     enr = save(in_range(enr_all, "timestamp"), "enriched_logs", "timestamp")
-    feats_all = FT.build_window_features(enr_all).checkpoint()
+    feats_all = materialize(FT.build_window_features(enr_all), "cycle-features", "window_start")
     feats = save(in_range(feats_all, "window_start"), "features", "window_start")
     anoms = save(in_range(SC.detect_anomalies(feats_all), "window"), "anomalies", "window")
     sigs = save(in_range(G.detect_anomaly_signals(enr_all, feats_all), "window_start"), "anomaly_signals",

@@ -1,9 +1,11 @@
 """Shared pipeline stages over one data folder, materialized once per Spark application.
 
 Many jobs read the same upstream tables (raw rows, normalized rows, enriched rows,
-features).  Each stage is computed once, written through ``DataFrame.checkpoint`` to the
-checkpoint folder named by the session (``spark.checkpoint.dir``), and reused; the write
-also cuts the lineage so later jobs and lost executors never recompute the whole chain.
+features).  Each stage is computed once and written as a Parquet table below the folder the
+session names in ``spark.checkpoint.dir``, then read back.  The write cuts the lineage, so
+later jobs and lost executors never recompute the chain, and the Parquet read gives later
+queries column pruning and filter pushdown.  Tables with a time column are range-clustered
+and sorted on it, so time-range filters skip whole files and row groups.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsentry.session import checkpoint_dir, configure
+from logsentry.session import configure, scratch_path
 
 _LOCK = threading.RLock()
 _STAGES: dict[tuple, DataFrame] = {}
@@ -24,15 +26,38 @@ def _key(spark: SparkSession, data_dir: str, name: str, params: tuple) -> tuple:
             name, params)
 
 
-def stage(spark: SparkSession, data_dir: str, name: str, build, params: tuple = ()) -> DataFrame:
+def materialize(df: DataFrame, name: str, time_col: str | None = None, whole_stage: bool = True) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    ``whole_stage=False`` compiles each expression on its own for this write: very wide
+    projections (the normalization) exceed the JVM's method size when fused into one
+    generated function, and per-expression code splits into methods instead.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, f"stage-{name}")
+    out = df
+    if time_col is not None:
+        out = out.repartitionByRange(time_col).sortWithinPartitions(time_col)
+    key = "spark.sql.codegen.wholeStage"
+    previous = spark.conf.get(key, "true")
+    if not whole_stage:
+        spark.conf.set(key, "false")
+    try:
+        out.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(key, previous)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def stage(spark: SparkSession, data_dir: str, name: str, build, params: tuple = (),
+          time_col: str | None = None, whole_stage: bool = True) -> DataFrame:
     """The materialized result of ``build()`` for this folder, computed on first use."""
     configure(spark)
     key = _key(spark, data_dir, name, params)
     with _LOCK:
         df = _STAGES.get(key)
         if df is None:
-            checkpoint_dir(spark)
-            df = build().checkpoint(eager=True)
+            df = materialize(build(), name, time_col, whole_stage)
             _STAGES[key] = df
         return df
 
