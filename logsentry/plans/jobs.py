@@ -9,14 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsentry.operators import alerts as A
+from logsentry.operators import dashboards as D
 from logsentry.operators import enrich as E
+from logsentry.operators import features as FT
+from logsentry.operators import host_rules as H
+from logsentry.operators import incidents as L
 from logsentry.operators import normalize as N
+from logsentry.operators import rules as R
+from logsentry.operators import scoring as SC
+from logsentry.operators import signals as G
+from logsentry.plans import pipeline as P
 from logsentry.plans.stages import stage
 from logsentry.schemas import RAW_COLUMNS
+from logsentry.session import scratch_path
 from logsentry.sources import cloud_entries as CE
 from logsentry.sources import pod_inventory as PI
 from logsentry.sources import pod_logs as PL
-from logsentry.sources.lookups import load_lookups
+from logsentry.sources import tables as TB
+from logsentry.sources.lookups import RANGE_COLUMNS, load_lookups
 from logsentry.sources.tables import read_table
 
 
@@ -183,20 +194,11 @@ def error_rate_5m(spark, data_dir):
 
 
 def load_lookups_job(spark, data_dir):
-    from logsentry.sources.lookups import RANGE_COLUMNS
     return lookups(spark, data_dir).ranges.select(*RANGE_COLUMNS)
 
 
-RAW = RAW_COLUMNS
-
-
 # ---------------------------------------------------------------- features, signals, rules, scoring
 
-from logsentry.operators import features as FT
-from logsentry.operators import rules as R
-from logsentry.operators import scoring as SC
-from logsentry.operators import signals as G
-
 
 def features(spark, data_dir) -> DataFrame:
     return stage(spark, data_dir, "features", lambda: FT.build_window_features(enriched(spark, data_dir)),
@@ -348,14 +350,6 @@ def detect_anomalies(spark, data_dir):
 
 # ---------------------------------------------------------------- alerts, dashboards, incidents, hosts
 
-from logsentry.operators import alerts as A
-from logsentry.operators import dashboards as D
-from logsentry.operators import host_rules as H
-from logsentry.operators import incidents as L
-from logsentry.plans import pipeline as P
-from logsentry.session import scratch_path
-from logsentry.sources import tables as TB
-
 
 def stored_anomalies(spark, data_dir):
     return read_table(spark, data_dir, "anomaly_records")
