@@ -190,7 +190,9 @@ def enrich_logs(spark, data_dir):
 
 
 def error_rate_5m(spark, data_dir):
-    return E.error_rate_5m(normalized(spark, data_dir))
+    """The five-minute rollup, persisted as a stage table."""
+    return stage(spark, data_dir, "error_rate_5m", lambda: E.error_rate_5m(normalized(spark, data_dir)),
+                 time_col="window_start")
 
 
 def load_lookups_job(spark, data_dir):
