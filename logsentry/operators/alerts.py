@@ -10,9 +10,6 @@ lands whole in one task.
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -205,8 +202,6 @@ def route_alerts(alerts: DataFrame) -> DataFrame:
     return route(d.withColumn("_order", F.col("id"))).select("id", "created_at", "fingerprint", "channel", "sent")
 
 
-def _uuid_from(fp: str) -> str:
-    return str(uuid.UUID(hashlib.md5(fp.encode()).hexdigest()))
 
 
 def uuid_from_fingerprint(fp: Column) -> Column:

@@ -32,8 +32,6 @@ def _pv() -> Column:
     return F.col(_PV)
 
 
-def _drop(df: DataFrame) -> DataFrame:
-    return df.drop(_PV)
 
 
 def message_expr(pv: Column) -> Column:

@@ -6,6 +6,8 @@ several jobs come from ``plans.stages`` so each is computed once per application
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,9 @@ from logsentry.sources import cloud_entries as CE
 from logsentry.sources import pod_inventory as PI
 from logsentry.sources import pod_logs as PL
 from logsentry.sources import tables as TB
-from logsentry.sources.lookups import RANGE_COLUMNS, load_lookups
+from logsentry.sources.lookups import RANGE_COLUMNS, invalid_range_count, load_lookups
+
+log = logging.getLogger("logsentry")
 from logsentry.sources.tables import read_table
 
 
@@ -196,6 +200,9 @@ def error_rate_5m(spark, data_dir):
 
 
 def load_lookups_job(spark, data_dir):
+    """Usable address ranges; rows whose range text does not parse are skipped and counted in the log."""
+    bad = invalid_range_count(read_table(spark, data_dir, "geo_cidrs")).first()[0]
+    log.info("address ranges skipped as invalid: %d", bad)
     return lookups(spark, data_dir).ranges.select(*RANGE_COLUMNS)
 
 
@@ -548,7 +555,13 @@ def _write_and_read(spark, rows: DataFrame, name: str) -> DataFrame:
 
 
 def ingest_cloud_entries(spark, data_dir):
-    """Read entries with their schema, select, convert and write raw rows by date."""
+    """Read entries with their schema, select, convert and write raw rows by date.
+
+    Entries whose json_payload or proto_payload is not valid JSON are written without that part
+    and counted in the log.
+    """
+    bad = CE.count_invalid_payloads(entries(spark, data_dir)).first()[0]
+    log.info("cloud entries with invalid JSON payloads: %d", bad)
     return _write_and_read(spark, cloud_raw(spark, data_dir), "raw-cloud")
 
 

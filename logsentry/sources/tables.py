@@ -46,8 +46,6 @@ def _split_top(schema: str) -> list[str]:
     return out
 
 
-def with_event_date(df: DataFrame, ts_col: str = "timestamp") -> DataFrame:
-    return df.withColumn("event_date", F.to_date(F.col(ts_col)))
 
 
 def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", date_col: str = "event_date") -> None:
