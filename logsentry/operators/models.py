@@ -218,28 +218,41 @@ def isolation_forest_batch(trains: list[np.ndarray], tests: list[np.ndarray], n_
 
 def autoencoder_batch(trains: list[np.ndarray], tests: list[np.ndarray], hidden=(16, 8, 16), max_iter: int = 500,
                       seed: int = 42, batch: int = 200, lr: float = 1e-3, alpha: float = 1e-4) -> list[np.ndarray]:
-    """``autoencoder_scores`` for several (train, test) pairs, trained side by side as one tensor model."""
+    """``autoencoder_scores`` for several (train, test) pairs, trained side by side as one tensor model.
+
+    All weights and biases live in one flat buffer (the layer arrays are views into it), so the
+    Adam update is a handful of vector operations per step whatever the number of layers.
+    """
     rng = np.random.default_rng(seed)
     B = len(trains)
     nf = trains[0].shape[1]
     sizes = [nf, *hidden, nf]
     L = len(sizes) - 1
-    W, b = [], []
+    shapes = [(B, sizes[i], sizes[i + 1]) for i in range(L)] + [(B, 1, sizes[i + 1]) for i in range(L)]
+    counts = [int(np.prod(sh)) for sh in shapes]
+    theta = np.empty(sum(counts), dtype=np.float32)
+    grad = np.zeros_like(theta)
+    views, gviews, off = [], [], 0
+    for sh, c in zip(shapes, counts):
+        views.append(theta[off:off + c].reshape(sh))
+        gviews.append(grad[off:off + c].reshape(sh))
+        off += c
+    W, b, gW, gb = views[:L], views[L:], gviews[:L], gviews[L:]
     for i in range(L):
         bound = math.sqrt(6.0 / (sizes[i] + sizes[i + 1]))
-        W.append(rng.uniform(-bound, bound, (B, sizes[i], sizes[i + 1])))
-        b.append(rng.uniform(-bound, bound, (B, 1, sizes[i + 1])))
-    params = W + b
-    m = [np.zeros_like(p) for p in params]
-    v = [np.zeros_like(p) for p in params]
+        W[i][...] = rng.uniform(-bound, bound, W[i].shape)
+        b[i][...] = rng.uniform(-bound, bound, b[i].shape)
+    m = np.zeros_like(theta)
+    v = np.zeros_like(theta)
     b1, b2, eps = 0.9, 0.999, 1e-8
     ns = np.array([len(t) for t in trains])
     bs = int(min(batch, ns.max()))
     eff = np.minimum(ns, batch)
-    mask = (np.arange(bs)[None, :] < eff[:, None]).astype(float)[:, :, None]
-    padded = np.zeros((B, int(ns.max()), nf))
+    mask = (np.arange(bs)[None, :] < eff[:, None]).astype(np.float32)[:, :, None]
+    padded = np.zeros((B, int(ns.max()), nf), dtype=np.float32)
     for i, t in enumerate(trains):
         padded[i, :len(t)] = t
+    scale = eff[:, None, None].astype(np.float32)
 
     def forward(X):
         acts = [X]
@@ -248,28 +261,38 @@ def autoencoder_batch(trains: list[np.ndarray], tests: list[np.ndarray], hidden=
             acts.append(np.maximum(z, 0.0) if i < L - 1 else z)
         return acts
 
+    # Mini-batches walk a shuffled order of each training set, reshuffled after every pass.
+    perms = [rng.permutation(n) for n in ns]
+    pos = np.zeros(B, dtype=int)
+    idx = np.zeros((B, bs), dtype=int)
+    rows = np.arange(B)[:, None]
     for step in range(1, max_iter + 1):
-        idx = np.stack([np.r_[rng.choice(n, e, replace=False), np.zeros(bs - e, dtype=int)]
-                        for n, e in zip(ns, eff)])
-        X = padded[np.arange(B)[:, None], idx]
+        for j in range(B):
+            e = eff[j]
+            if pos[j] + e > ns[j]:
+                perms[j] = rng.permutation(ns[j])
+                pos[j] = 0
+            idx[j, :e] = perms[j][pos[j]:pos[j] + e]
+            pos[j] += e
+        X = padded[rows, idx]
         acts = forward(X)
-        delta = (acts[-1] - X) * mask / eff[:, None, None]
-        gW, gb = [None] * L, [None] * L
+        delta = (acts[-1] - X) * mask / scale
         for i in range(L - 1, -1, -1):
-            gW[i] = np.transpose(acts[i], (0, 2, 1)) @ delta + alpha * W[i] / eff[:, None, None]
-            gb[i] = delta.sum(axis=1, keepdims=True)
+            np.matmul(np.transpose(acts[i], (0, 2, 1)), delta, out=gW[i])
+            gW[i] += alpha * W[i] / scale
+            gb[i][...] = delta.sum(axis=1, keepdims=True)
             if i > 0:
                 delta = (delta @ np.transpose(W[i], (0, 2, 1))) * (acts[i] > 0)
-        grads = gW + gb
-        for j, (p, g) in enumerate(zip(params, grads)):
-            m[j] = b1 * m[j] + (1 - b1) * g
-            v[j] = b2 * v[j] + (1 - b2) * g * g
-            p -= lr * (m[j] / (1 - b1 ** step)) / (np.sqrt(v[j] / (1 - b2 ** step)) + eps)
+        m *= b1
+        m += (1 - b1) * grad
+        v *= b2
+        v += (1 - b2) * grad * grad
+        theta -= lr * (m / (1 - b1 ** step)) / (np.sqrt(v / (1 - b2 ** step)) + eps)
     out = []
     for i, te in enumerate(tests):
-        x = te[None]
+        x = te[None].astype(np.float32)
         for li in range(L):
             z = x @ W[li][i:i + 1] + b[li][i:i + 1]
             x = np.maximum(z, 0.0) if li < L - 1 else z
-        out.append(np.mean((x[0] - te) ** 2, axis=1))
+        out.append(np.mean((x[0].astype(float) - te) ** 2, axis=1))
     return out
