@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +17,12 @@ def write_version(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_latest(spark: SparkSession, path: str, window_col: str, schema: str | None = None) -> DataFrame:
-    if not os.path.exists(path) or not any(n.startswith("batch=") for n in os.listdir(path)):
+    """Rows of the newest batch for every window; an empty table when nothing was written yet."""
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
         if schema is None:
-            raise FileNotFoundError(path)
+            raise
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
     latest = df.groupBy(window_col).agg(F.max("batch").alias("batch"))
     return df.join(latest, [window_col, "batch"]).drop("batch", "_batch")
