@@ -170,3 +170,56 @@ def normalize(raw: DataFrame) -> DataFrame:
                         F.col("_msg"), F.col("identity"), F.col("ip")).alias("message"),
     )
     return stage3.select(*NORMALIZED_COLUMNS)
+
+
+# Every derived field of a raw row, next to the raw columns.
+FIELD_COLUMNS = ["service_c", "pod_c", "pod_instance", "ip_c", "severity_u", "severity_num", "identity", "request_id",
+                 "msg", "status_code", "is_success", "error_signature", "message"]
+
+
+def raw_with_fields(raw: DataFrame) -> DataFrame:
+    """Raw columns plus every derived field, computed once (one row out per row in)."""
+    stage1 = raw.select(
+        *RAW_COLUMNS,
+        J.parse(F.col("payload")).alias(_PV),
+        upper_severity(F.col("severity")).alias("severity_u"),
+        canonical_service(F.col("service")).alias("service_c"),
+        canonical_pod(F.col("pod")).alias("pod_c"),
+        pod_instance(F.col("pod")).alias("pod_instance"),
+        canonical_ip(F.col("ip")).alias("ip_c"),
+    )
+    stage2 = stage1.select(
+        "*",
+        severity_rank(F.col("severity_u")).alias("severity_num"),
+        identity_expr(F.col("user"), _pv()).alias("identity"),
+        request_id_expr(_pv()).alias("request_id"),
+        message_expr(_pv()).alias("msg"),
+        status_expr(_pv()).alias("status_code"),
+    )
+    failure = (F.col("severity_num") >= FAILURE_RANK) | (F.col("status_code") >= 400)
+    stage3 = stage2.select(
+        "*",
+        F.when(failure, 0).otherwise(1).cast("int").alias("is_success"),
+        error_signature(F.col("msg"), failure).alias("error_signature"),
+        display_message(F.col("severity_u"), F.col("service_c"), F.coalesce(F.col("method"), F.lit("")),
+                        F.col("status_code"), F.col("msg"), F.col("identity"), F.col("ip_c")).alias("message"),
+    )
+    return stage3.select(*RAW_COLUMNS, *FIELD_COLUMNS)
+
+
+def normalize_fields(fields: DataFrame) -> DataFrame:
+    """The normalized schema from ``raw_with_fields`` output."""
+    return fields.select(
+        F.col("timestamp"),
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("project", "cluster", "namespace")],
+        F.col("service_c").alias("service"),
+        F.col("pod_c").alias("pod"),
+        "pod_instance",
+        F.col("severity_u").alias("severity"),
+        "severity_num", "identity",
+        F.coalesce(F.col("method"), F.lit("")).alias("method"),
+        F.col("ip_c").alias("ip"),
+        F.coalesce(F.col("resource"), F.lit("")).alias("resource"),
+        "request_id", "message", "status_code", "is_success", "error_signature",
+        F.coalesce(F.col("payload"), F.lit("")).alias("payload"),
+    )

@@ -80,8 +80,13 @@ def lookups(spark, data_dir):
     return load_lookups(spark, data_dir)
 
 
+def raw_fields(spark, data_dir) -> DataFrame:
+    """Raw rows with every derived field; per-row queries and normalization project from it."""
+    return stage(spark, data_dir, "raw_fields", lambda: N.raw_with_fields(raw_logs(spark, data_dir)), whole_stage=False)
+
+
 def normalized(spark, data_dir) -> DataFrame:
-    return stage(spark, data_dir, "normalized", lambda: N.normalize(raw_logs(spark, data_dir)), whole_stage=False)
+    return stage(spark, data_dir, "normalized", lambda: N.normalize_fields(raw_fields(spark, data_dir)))
 
 
 def enriched(spark, data_dir) -> DataFrame:
@@ -128,35 +133,35 @@ def pod_inventory(spark, data_dir):
 # ---------------------------------------------------------------- query jobs: normalization
 
 def canonical_entities(spark, data_dir):
-    return N.canonical_entities(raw_logs(spark, data_dir))
+    return raw_fields(spark, data_dir).select(*RAW_COLUMNS, "service_c", "pod_c")
 
 
 def canonical_ips(spark, data_dir):
-    return N.canonical_ips(raw_logs(spark, data_dir))
+    return raw_fields(spark, data_dir).select(*RAW_COLUMNS, "ip_c")
 
 
 def rank_severity(spark, data_dir):
-    return N.rank_severity(raw_logs(spark, data_dir))
+    return raw_fields(spark, data_dir).select(*RAW_COLUMNS, "severity_u", "severity_num")
 
 
 def extract_identity(spark, data_dir):
-    return N.extract_identity(raw_logs(spark, data_dir))
+    return raw_fields(spark, data_dir).select(*RAW_COLUMNS, "identity", "request_id")
 
 
 def extract_message(spark, data_dir):
-    return N.extract_message(raw_logs(spark, data_dir))
+    return raw_fields(spark, data_dir).select(*RAW_COLUMNS, "msg")
 
 
 def classify_outcome(spark, data_dir):
-    return N.classify_outcome(raw_logs(spark, data_dir))
+    return raw_fields(spark, data_dir).select(*RAW_COLUMNS, "status_code", "is_success")
 
 
 def error_signatures(spark, data_dir):
-    return N.error_signatures(raw_logs(spark, data_dir))
+    return raw_fields(spark, data_dir).select(*RAW_COLUMNS, "error_signature")
 
 
 def display_messages(spark, data_dir):
-    return N.display_messages(raw_logs(spark, data_dir))
+    return raw_fields(spark, data_dir).select(*RAW_COLUMNS, "message")
 
 
 def normalize_logs(spark, data_dir):
