@@ -53,11 +53,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the checkpoint directory for tables written by one run."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        return f"{base.rstrip('/')}/{name}-{os.urandom(6).hex()}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """A fresh path below the checkpoint directory for tables written by one run.
+
+    The folder is named here and created by Spark's writer, so that it lies in the file system
+    that the setting names and never on one machine's disk.
+    """
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{os.urandom(8).hex()}"
