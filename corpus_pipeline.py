@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsentry.llm import decontaminate, line_quality, mixing
+from logsentry.llm import decontaminate, line_quality, mixing, simhash, substring_dedup
 from logsentry.llm.common import read, store
 
 
@@ -21,6 +21,23 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
                            for c in docs.columns])
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keeps one document of each group of near-copies, the one with the smallest id."""
+    groups = simhash.group_near_copies(docs)
+    row = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_mark")
+    group = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+    kept = groups.groupBy("component_id", group).agg(F.min(row).alias("kept")).select("kept.*")
+    mark = F.xxhash64(docs["text"])
+    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]) & (mark == kept["text_mark"]), "left_semi")
+    return rows.dropDuplicates(["doc_id"])
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Takes passages out of documents that earlier ones hold, too."""
+    cleaned = substring_dedup.remove_repeats(docs)
+    return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that repeat benchmark passages."""
     found = decontaminate.find_contamination(docs, read(spark, folder, "benchmark"))
@@ -35,6 +52,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", apply_quality_rules),
+    ("near-copies", drop_near_copies),
+    ("repeated passages", cut_repeated_passages),
     ("benchmark decontamination", drop_contaminated),
     ("source mix", mix),
 ]

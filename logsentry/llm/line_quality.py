@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logsentry.llm.common import free_name, let, small, store, words
 
 BROADCAST_HOSTS = 100_000
-SPACE = r"[\x20\x09-\x0D]"
+BLANKS = " \t\r\x0b\f"
 
 
 def _windows(w: Column) -> Column:
@@ -39,12 +39,12 @@ def repeated_words(w: Column) -> Column:
 
 def _lines(text: Column) -> Column:
     """Lines with at least one word."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.ltrim(F.translate(x, "\t\r\x0b\f", "    ")) != "")
+    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
 
 
 def _line_key(line: Column) -> Column:
-    """Hash of a line without case, digits and white space around and between its words."""
-    return F.xxhash64(F.regexp_replace(F.lower(line), r"[\x20\x09-\x0D0-9]+", " "))
+    """Hash of a line without case and outer white space."""
+    return F.xxhash64(F.lower(F.btrim(line, F.lit(BLANKS))))
 
 
 def text_measures(w: Column, text: Column) -> Column:
@@ -65,14 +65,13 @@ def frequent_lines(documents: DataFrame, host: str, text: str, least_documents:
     their words, which exact copies share and near copies mostly do.  A host with L lines a
     document on average has at most L / ``least_share`` such lines, so that the list stays short.
     """
+    keys = F.array_distinct(F.transform(_lines(F.col(text)), _line_key))
     rows = documents.select(
         F.col(host).alias("host"),
-        F.array_min(F.transform(words(F.col(text)), lambda x: F.xxhash64(x))).alias("content"),
-        F.array_distinct(F.transform(_lines(F.col(text)), _line_key)).alias("keys"))
-    seen = rows.select("host", "content", F.explode("keys").alias("line")).distinct()
-    # A line key of null counts the documents themselves.
-    whole = rows.filter(F.size("keys") > 0).select("host", "content", F.lit(None).cast("long").alias("line")).distinct()
-    counts = store(seen.union(whole).groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
+        F.array_min(F.transform(F.split(F.col(text), " "), lambda x: F.xxhash64(x))).alias("content"),
+        # A line of null stands for the document itself.
+        F.explode(F.array_append(keys, F.lit(None).cast("long"))).alias("line"))
+    counts = store(rows.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
                    .filter(F.col("line").isNull() | (F.col("n") > least_documents)), "line-counts")
     total = counts.filter("line is null").select("host", F.col("n").alias("documents"))
     lines = counts.filter("line is not null")
@@ -98,17 +97,18 @@ def judge_quality(documents: DataFrame, host: str = "source", text: str = "text"
     frequent = store(frequent_lines(documents, host, text, least_documents, least_share), "frequent-lines")
     frequent = small(frequent.select(F.col("host").alias("frequent_host"), F.col("keys").alias("frequent_keys")),
                      BROADCAST_HOSTS)
-    m = free_name(documents, "measures")
+    m, r = free_name(documents, "measures"), free_name(documents, "removed_words")
     rows = documents.join(frequent, documents[host].eqNullSafe(frequent["frequent_host"]), "left")
-    split = F.split(F.col(text), "\n")
-    clean = F.when(F.col("frequent_keys").isNull(), F.col(text)).otherwise(F.array_join(F.filter(
-        split, lambda x: ~F.array_contains("frequent_keys", _line_key(x))), "\n"))
+    lines = F.split(F.col(text), "\n")
+    frequent_line = lambda x: F.coalesce(F.array_contains("frequent_keys", _line_key(x)), F.lit(False))
+    clean = F.array_join(F.filter(lines, lambda x: ~frequent_line(x)), "\n")
+    removed = F.size(words(F.array_join(F.filter(lines, frequent_line), "\n")))
     new = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text", "base_failed", "kept")
     kept = [c for c in documents.columns if c not in new]
     failed = (F.col(f"{m}.n_words") < least_words) | (
         F.col(f"{m}.n_repeat_words") > most_repeated * F.col(f"{m}.n_words"))
-    left = F.size(words(F.col("clean_text")))
+    left = F.col(f"{m}.n_words") - F.col(r)
     return (rows.select(*[documents[c] for c in kept], let(words(documents[text]), lambda w: text_measures(w, documents[text])).alias(m),
-                        clean.alias("clean_text"))
+                        clean.alias("clean_text"), removed.alias(r))
             .select(*kept, f"{m}.*", "clean_text", failed.alias("base_failed"),
                     (~failed & (left >= least_left * F.col(f"{m}.n_words"))).alias("kept")))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsentry.llm import chat, decontaminate, line_quality, mixing, url_rules
-from logsentry.llm.common import read
+from logsentry.llm import chat, decontaminate, line_quality, mixing, simhash, substring_dedup, url_rules
+from logsentry.llm.common import read, words
 
 # Host, path below it, and what the rule says.
 URL_RULES = [
@@ -48,3 +48,16 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The rule that fits each page's URL best, and its verdict."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.filter_urls(read(spark, folder, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat earlier passages, and a digest of the others."""
+    cleaned = substring_dedup.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed",
+                          F.sha2(F.array_join(words(F.col("text")), " "), 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint and the group of near-copies that it belongs to."""
+    groups = simhash.group_near_copies(read(spark, folder, "documents"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
