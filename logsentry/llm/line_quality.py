@@ -70,7 +70,7 @@ def frequent_lines(documents: DataFrame, host: str, text: str, least_documents:
         F.col(host).alias("host"),
         F.array_min(F.transform(F.split(F.col(text), " "), lambda x: F.xxhash64(x))).alias("content"),
         # A line of null stands for the document itself.
-        F.explode(F.array_append(keys, F.lit(None).cast("long"))).alias("line"))
+        F.array_append(keys, F.lit(None).cast("long")).alias("keys")).select("host", "content", F.explode("keys").alias("line"))
     counts = store(rows.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
                    .filter(F.col("line").isNull() | (F.col("n") > least_documents)), "line-counts")
     total = counts.filter("line is null").select("host", F.col("n").alias("documents"))

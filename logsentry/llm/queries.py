@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsentry.llm import chat, decontaminate, line_quality, mixing, simhash, substring_dedup, url_rules
-from logsentry.llm.common import read, words
+from logsentry.llm import (chat, decontaminate, language_id, line_quality, mixing, simhash, substring_dedup, toxicity,
+                           url_rules, warc)
+from logsentry.llm.common import read, small, words
+from logsentry.session import scratch_path
 
 # Host, path below it, and what the rule says.
 URL_RULES = [
@@ -17,6 +19,42 @@ URL_RULES = [
     ("com", "/de/", "block"),
 ]
 
+BROADCAST_LABELS = 2_000_000
+
+
+def _fold(folds: int) -> Column:
+    """A fixed number below ``folds`` for each document id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def _draw() -> Column:
+    """A fixed number in [0, 1) for each document id."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to web archives, and returns what the archives hold for each page."""
+    path = scratch_path(spark, "archives")
+    warc.write_pages(read(spark, folder, "pages"), path)
+    return warc.resolve_pages(warc.read_archives(spark, path))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for each document, learnt from the labels of four fifths of them."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    labels = read(spark, folder, "labels").filter("toxic is not null").select("doc_id", "toxic")
+    labelled = docs.filter(_fold(5) != 0).join(small(labels, BROADCAST_LABELS), "doc_id").select("text", "toxic", _draw().alias("draw"))
+    return toxicity.score_toxicity(docs, labelled).select(
+        "doc_id", F.coalesce(_fold(5) == 0, F.lit(True)).alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learnt from two thirds of them."""
+    docs = read(spark, folder, "documents")
+    samples = docs.filter(_fold(3) != 1).select("text", "lang", _draw().alias("draw"))
+    return language_id.identify_languages(docs.select("doc_id", "text"), samples).select(
+        "doc_id", F.coalesce(_fold(3) == 1, F.lit(True)).alias("held_out"), "lang_pred", "score")
+
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the words that benchmark items share with it, and whether it is contaminated."""

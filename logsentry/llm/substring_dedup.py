@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsentry.llm.bitmaps import bitmap, has
 from logsentry.llm.common import free_name, store
 from logsentry.llm.tokens import hash_words, mix, run_hashes, slices, texts, word_bounds
 
 WINDOW, ANCHOR = 20, 5  # words; 16 anchors a window, a power of two
 SEGMENT = 1 << 20  # words of one long text that are worked on at once
-FILTER_BITS = 28  # at most 32 MB for a broadcast bitmap
 BASE = 0xA0761D6478BD642F
 # A place in a document: word position, number of windows (5 bits), 23 bits of the text's hash.
 POSITION, COUNT, TAG = 28, 23, (1 << 23) - 1
@@ -61,26 +61,6 @@ def _pieces(batches, text: str):
                 yield part, row, first + a - bounds[row], words[own], first, last, anchor, content
 
 
-def _has(bitmap: np.ndarray, x: np.ndarray) -> np.ndarray:
-    i = x & np.uint64(len(bitmap) * 64 - 1)
-    return (bitmap[i >> np.uint64(6)] >> (i & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
-def bitmap(keys: DataFrame, column: str):
-    """A broadcast bitmap of the low bits of stored keys, at 16 bits a key up to its fixed limit.
-
-    It only saves work: keys that are let through by mistake are sorted out by the joins.
-    """
-    spark = keys.sparkSession
-    bits = min(FILTER_BITS, max(16, (16 * keys.count()).bit_length()))
-    i = F.col(column).bitwiseAND((1 << bits) - 1)
-    found = keys.groupBy(F.shiftright(i, 6).alias("i")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), i.bitwiseAND(63).cast("int"))).alias("b")).toPandas()
-    out = np.zeros(1 << (bits - 6), dtype=np.uint64)
-    out[found["i"].to_numpy(dtype=np.int64)] = found["b"].to_numpy(dtype=np.int64).view(np.uint64)
-    return spark.sparkContext.broadcast(out)
-
-
 def _arrow(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c.view(np.int64)) for c in columns.values()],
                                       names=list(columns))
@@ -102,7 +82,7 @@ def _repeated_anchors(docs: DataFrame) -> DataFrame:
 def _pieces_with(docs: DataFrame, anchors) -> DataFrame:
     def run(batches):
         for part, row, position, _, first, last, anchor, content in _pieces(batches, "text"):
-            ok = _has(anchors.value, anchor)
+            ok = has(anchors.value, anchor)
             yield _arrow(anchor=anchor[ok], content=content[ok], doc=part.column("doc").take(pa.array(row[ok])),
                          at=_place(part, row[ok], position[ok], (last - first + 1)[ok]))
 
@@ -114,7 +94,7 @@ def _windows_of(docs: DataFrame, pieces) -> DataFrame:
     def run(batches):
         for part, row, position, words, first, last, anchor, content in _pieces(batches, "text"):
             doc = part.column("doc").fill_null(0).to_numpy()[row]
-            ok = _has(pieces.value, content ^ doc.view(np.uint64) ^ (position.astype(np.uint64) << np.uint64(8)))
+            ok = has(pieces.value, content ^ doc.view(np.uint64) ^ (position.astype(np.uint64) << np.uint64(8)))
             first, n = first[ok], (last - first + 1)[ok]
             step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             start, row = np.repeat(first, n) + step, np.repeat(row[ok], n)
@@ -150,6 +130,27 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return _later(pieces, firsts).union(_later(windows, _firsts(windows)))
 
 
+def _packed(rows: DataFrame, text: str) -> DataFrame:
+    """``rows`` with compressed texts, which halves what the join with the spans moves."""
+    def run(batches):
+        for batch in batches:
+            values = [None if v is None else len(v).to_bytes(8) + pa.compress(v, "zstd", asbytes=True)
+                      for v in batch.column(text).cast(pa.large_binary()).to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index(text), text, pa.array(values, pa.binary()))
+
+    return rows.mapInArrow(run, ", ".join(f"`{f.name}` {'binary' if f.name == text else f.dataType.simpleString()}"
+                                          for f in rows.schema.fields))
+
+
+def _unpacked(batch: pa.RecordBatch, text: str, rows: int = 256):
+    """A batch in small parts with their texts decompressed."""
+    for i in range(0, batch.num_rows, rows):
+        part = batch.slice(i, rows)
+        values = [None if v is None else pa.decompress(v[8:], int.from_bytes(v[:8]), "zstd", asbytes=True)
+                  for v in part.column(text).to_pylist()]
+        yield part.set_column(part.schema.get_field_index(text), text, pa.array(values, pa.binary()).cast(pa.string()))
+
+
 def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Takes repeated passages out of ``text`` and adds ``n_words`` and ``n_removed``.
 
@@ -161,15 +162,16 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     integers; a null id comes before all others.  Rows with equal ids count as one document, so
     that repeated rows all keep what they hold first.
     """
-    tag = F.xxhash64(F.col(text)).bitwiseAND(TAG)
+    tag, key = F.xxhash64(F.col(text)).bitwiseAND(TAG), free_name(documents, "text_tag")
     docs = documents.select(F.col(doc_id).cast("long").alias("doc"), tag.alias("tag"), F.col(text).alias("text"))
     spans = (repeated_spans(docs).groupBy("doc", F.col("at").bitwiseAND(TAG).alias("span_tag"))
              .agg(F.collect_list("at").alias("spans")))
-    joined = documents.join(spans.withColumnRenamed("doc", "span_doc"), documents[doc_id].cast("long").eqNullSafe(F.col("span_doc"))
-                            & (tag == F.col("span_tag")), "left")
+    joined = _packed(documents.withColumn(key, tag), text)
+    joined = joined.join(spans.withColumnRenamed("doc", "span_doc"), joined[doc_id].cast("long").eqNullSafe(F.col("span_doc"))
+                         & (joined[key] == F.col("span_tag")), "left")
     found = free_name(documents, "found_spans")
     names = [c for c in documents.columns if c not in ("n_words", "n_removed")]
-    rows = joined.select(*[documents[c] for c in names], F.col("spans").alias(found))
+    rows = joined.select(*names, F.col("spans").alias(found))
 
     def cut(data: np.ndarray, starts: np.ndarray, spans: np.ndarray) -> tuple[bytes, int]:
         """The text without the words in the spans, and how many those are."""
@@ -184,7 +186,7 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, text):
+            for part in _unpacked(batch, text):
                 data, offsets = texts(part.column(text))
                 starts, _ = word_bounds(data, offsets)
                 bounds = np.searchsorted(starts, offsets)

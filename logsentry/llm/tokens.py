@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
@@ -32,15 +30,21 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 
 
-@lru_cache(maxsize=4)
+_POWERS: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+
+
 def powers(base: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2 to the 64th, for ``1 << bits`` places."""
-    out = []
-    for b in (base, pow(base, -1, 1 << 64)):
-        x = np.full(1 << bits, b, dtype=np.uint64)
-        x[0] = 1
-        out.append(np.multiply.accumulate(x))
-    return out[0], out[1]
+    if (base, bits) not in _POWERS:
+        if len(_POWERS) > 3:
+            _POWERS.clear()
+        out = []
+        for b in (base, pow(base, -1, 1 << 64)):
+            x = np.full(1 << bits, b, dtype=np.uint64)
+            x[0] = 1
+            out.append(np.multiply.accumulate(x))
+        _POWERS[base, bits] = out[0], out[1]
+    return _POWERS[base, bits]
 
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
