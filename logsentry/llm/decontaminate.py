@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logsentry.llm.common import PLAIN_WORD, ascii_lower, free_name, small, store, words
 
 BROADCAST_WINDOWS = 200_000
+ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _tokens(text: Column) -> Column:
@@ -25,15 +26,18 @@ def item_windows(benchmark: DataFrame, item: str, text: str, window: int) -> Dat
 def _rare_words(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Each window with its rarest word over all documents (``key``) and where it stands (``at``).
 
+    Words are counted without regard to case, which never counts too few.
+
     A document that holds the whole window holds every word of it, so that a prefix of one
     word, the rarest, is enough to find it.
     """
     spread = windows.select("id", F.posexplode("tokens").alias("at", "key"))
-    vocabulary = store(spread.select("key").distinct(), "benchmark-words")
-    counts = (docs.select(F.explode("w").alias("key")).join(small(vocabulary, BROADCAST_WINDOWS * 10), "key")
-              .groupBy("key").agg(F.count(F.lit(1)).alias("n")))
+    spread = spread.withColumn("lower", F.lower("key"))
+    vocabulary = store(spread.select("lower").distinct(), "benchmark-words")
+    counts = (docs.select(words(F.lower("text"), PLAIN_WORD).alias("w")).select(F.explode("w").alias("lower"))
+              .join(small(vocabulary, BROADCAST_WINDOWS * 10), "lower").groupBy("lower").agg(F.count(F.lit(1)).alias("n")))
     # A word that no document has rules its windows out.
-    rarest = (spread.join(counts, "key", "left").groupBy("id")
+    rarest = (spread.join(counts, "lower", "left").groupBy("id")
               .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "key", "at")).alias("k")).filter("k.n > 0"))
     return windows.join(rarest, "id").select("id", "tokens", "k.key", "k.at")
 
@@ -73,7 +77,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, doc_id: str =
     """
     # The text's hash keeps apart rows that share an id.
     docs = documents.select(F.col(doc_id).alias("doc"), F.xxhash64(F.col(text)).alias("mark"),
-                            _tokens(F.col(text)).alias("w"))
+                            _tokens(F.col(text)).alias("w"), F.col(text).alias("text"))
     member = store(item_windows(benchmark, item_id, item_text, window)
                    .withColumn("id", F.xxhash64("tokens", F.reverse("tokens"))), "benchmark-windows")
     keys = store(_rare_words(docs, member.select("id", "tokens").distinct()), "window-keys")
@@ -91,7 +95,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, doc_id: str =
 
     new = ("n_words", "n_hit", "items", "contaminated")
     n, mark = free_name(documents, "word_count"), free_name(documents, "text_mark")
-    base = (documents.withColumn(n, F.size(_tokens(F.col(text))).cast("long"))
+    base = (documents.withColumn(n, F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(ANY_CASE_WORD)).cast("long"))
             .withColumn(mark, F.xxhash64(F.col(text))))
     kept = [base[c] for c in documents.columns if c not in new]
     hit = F.coalesce(found["n_hit"], F.lit(0)).cast("long")
