@@ -23,22 +23,17 @@ def item_windows(benchmark: DataFrame, item: str, text: str, window: int) -> Dat
             .select("item", F.slice("w", F.col("i"), F.lit(window)).alias("tokens")).distinct())
 
 
-def _rare_words(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each window with its rarest word over all documents (``key``) and where it stands (``at``).
+def _rare_words(windows: DataFrame) -> DataFrame:
+    """Each window with its rarest word (``key``) and where it stands (``at``).
 
-    Words are counted without regard to case, which never counts too few.
-
-    A document that holds the whole window holds every word of it, so that a prefix of one
-    word, the rarest, is enough to find it.
+    A document that holds the whole window holds every word of it, so that a prefix of one word
+    is enough to find it.  The word that the fewest windows hold comes first, of equal ones the
+    longest.  So each word of a document meets few windows, however often documents use it.
     """
     spread = windows.select("id", F.posexplode("tokens").alias("at", "key"))
-    spread = spread.withColumn("lower", F.lower("key"))
-    vocabulary = store(spread.select("lower").distinct(), "benchmark-words")
-    counts = (docs.select(words(F.lower("text"), PLAIN_WORD).alias("w")).select(F.explode("w").alias("lower"))
-              .join(small(vocabulary, BROADCAST_WINDOWS * 10), "lower").groupBy("lower").agg(F.count(F.lit(1)).alias("n")))
-    # A word that no document has rules its windows out.
-    rarest = (spread.join(counts, "lower", "left").groupBy("id")
-              .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "key", "at")).alias("k")).filter("k.n > 0"))
+    counts = spread.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    rarest = spread.join(counts, "key").groupBy("id").agg(
+        F.min(F.struct("n", -F.length("key"), "key", "at")).alias("k"))
     return windows.join(rarest, "id").select("id", "tokens", "k.key", "k.at")
 
 
@@ -77,10 +72,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, doc_id: str =
     """
     # The text's hash keeps apart rows that share an id.
     docs = documents.select(F.col(doc_id).alias("doc"), F.xxhash64(F.col(text)).alias("mark"),
-                            _tokens(F.col(text)).alias("w"), F.col(text).alias("text"))
+                            _tokens(F.col(text)).alias("w"))
     member = store(item_windows(benchmark, item_id, item_text, window)
                    .withColumn("id", F.xxhash64("tokens", F.reverse("tokens"))), "benchmark-windows")
-    keys = store(_rare_words(docs, member.select("id", "tokens").distinct()), "window-keys")
+    keys = store(_rare_words(member.select("id", "tokens").distinct()), "window-keys")
     hits = store(_occurrences(docs, keys, window), "window-hits")
 
     row = ["doc", "mark"]
