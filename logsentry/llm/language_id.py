@@ -27,8 +27,9 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     for i in range(GRAM):
         grams = grams << np.uint64(8) | x[i:n + i]
     ok = np.ones(len(data), dtype=bool)
+    ends = offsets[1:][np.diff(offsets) > 0]
     for i in range(1, GRAM):  # n-grams that reach into the next text
-        ok[np.maximum(offsets[1:] - i, 0)] = False
+        ok[ends - i] = False
     return grams[ok[:n]], np.concatenate([[0], np.cumsum(np.maximum(np.diff(offsets) - GRAM + 1, 0))])
 
 
