@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logsentry.functions.text import has_any
 from logsentry.schemas import K
-from logsentry.sources.tables import scan_range
+from logsentry.sources.tables import resolve_range, scan_range
 
 INVENTORY_METHOD = "k8s.inventory"
 SEVERE = ("ERROR", "CRITICAL")
@@ -172,7 +172,8 @@ def security_posture(enriched: DataFrame, anomalies: DataFrame, as_of=None, star
         F.count_if(has_any(F.col("message"), ["escalat", "sudo"])).alias("access"),
         F.count_if(F.col("geo_country").isin(*WATCHED_COUNTRIES)).alias("net"),
     )
-    started = F.lit(True) if start is None else (F.col("created_at") >= F.lit(start).cast("timestamp"))
+    since, _ = resolve_range(start)
+    started = F.lit(True) if since is None else (F.col("created_at") >= F.lit(since).cast("timestamp"))
     a = anomalies.select("created_at", "risk_level")
     if as_of is None:
         latest = a.agg(F.max("created_at").alias("as_of"))
@@ -233,7 +234,7 @@ def attack_heatmap(enriched: DataFrame, **rng) -> DataFrame:
 
 def kpi_stats(enriched: DataFrame, approximate: bool = False, **rng) -> DataFrame:
     df = _non_inv(scan_range(enriched, **rng))
-    distinct = (F.approx_count_distinct("ip", 0.01) if approximate else F.countDistinct("ip"))
+    distinct = (F.approx_count_distinct("ip", 0.005) if approximate else F.countDistinct("ip"))
     k = df.agg(
         F.count(F.lit(1)).alias("total_events"),
         F.count_if(F.col("severity").isin(*SEVERE)).alias("critical_threats"),
@@ -390,7 +391,8 @@ def stage_counts(raw: DataFrame, anomalies: DataFrame, matches: DataFrame, signa
     out = logs.select("*", one)
     for p in (an, rm, sg):
         out = out.join(p.select("*", one), "_one")
-    return out.select(F.lit(start).cast("timestamp").alias("window_start"), F.lit(end).cast("timestamp").alias("window_end"),
+    since, until = resolve_range(start, end)
+    return out.select(F.lit(since).cast("timestamp").alias("window_start"), F.lit(until).cast("timestamp").alias("window_end"),
                       "raw_logs", "anomalies", "rule_matches", "anomaly_signals")
 
 

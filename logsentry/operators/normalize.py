@@ -61,7 +61,8 @@ def status_expr(pv: Column) -> Column:
     cands = [J.as_int(J.at(pv, f"$.{k}")) for k in STATUS_KEYS]
     cands += [J.as_int(J.at(pv, f"$.jsonPayload.{k}")) for k in STATUS_KEYS]
     cands += [J.as_int(J.at(pv, "$.jsonPayload.http.status")), J.as_int(J.at(pv, "$.protoPayload.status.code"))]
-    return F.coalesce(*cands, F.lit(0)).try_cast("int")
+    # A number that no int can hold is no status, and the search goes on.
+    return F.coalesce(*[c.try_cast("int") for c in cands], F.lit(0))
 
 
 def identity_expr(user: Column, pv: Column) -> Column:

@@ -172,6 +172,22 @@ def ensemble_scores(raw: DataFrame) -> DataFrame:
                      risk_level(mean).alias("risk_level"))
 
 
+def _fixed(x: Column, places: int) -> Column:
+    """``x`` with that many decimals, rounded half to even on its binary value.
+
+    Scaling can round a value onto a tie that it isn't on.  What the product lost is then found
+    by splitting ``x`` into a part with few bits, whose product is exact, and the rest.
+    """
+    scale = 10.0 ** places
+    high = x * 134217729.0 - (x * 134217729.0 - x)
+    scaled = x * scale
+    lost = (high * scale - scaled) + (x - high) * scale
+    below = F.floor(scaled)
+    half = scaled - below - 0.5
+    up = F.when((half > 0) | ((half == 0) & (lost > 0)), True).when((half == 0) & (lost == 0), below % 2 != 0).otherwise(False)
+    return F.format_string(f"%.{places}f", (below + up.cast("long")) / scale)
+
+
 def explain_anomalies(features: DataFrame, z: DataFrame) -> DataFrame:
     """'Top deviations: ' and the three features with the largest z, each with z and value."""
     df = features.join(z.select(*WK, "z"), WK)
@@ -180,8 +196,7 @@ def explain_anomalies(features: DataFrame, z: DataFrame) -> DataFrame:
     ordered = F.array_sort(items, lambda a, b: F.when(a["z"] > b["z"], -1).when(a["z"] < b["z"], 1)
                            .when(a["i"] > b["i"], -1).when(a["i"] < b["i"], 1).otherwise(0))
     top = F.slice(ordered, 1, 3)
-    text = F.transform(top, lambda t: F.format_string("%s z=%.2f val=%.3f", t["name"], F.bround(t["z"], 2),
-                                                      F.bround(t["val"], 3)))
+    text = F.transform(top, lambda t: F.concat(t["name"], F.lit(" z="), _fixed(t["z"], 2), F.lit(" val="), _fixed(t["val"], 3)))
     return df.select(*WK, F.concat(F.lit("Top deviations: "), F.array_join(text, "; ")).alias("reason"))
 
 

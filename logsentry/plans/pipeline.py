@@ -27,7 +27,7 @@ def run_window_cycle(raw: DataFrame, lookups: Lookups, rules: list, stored_anoma
     """Every stage for the windows in [start, end), reading ``history_days`` before for lookbacks.
 
     Writes normalized, enriched, features, anomalies, anomaly_signals, rule_matches and the
-    alert outbox under ``out_dir`` (date partitions, replaced on rerun) and returns one row per
+    alert outbox under ``out_dir`` (partitions by date and window, replaced on rerun) and returns one row per
     stage with its row count.  Summaries are a side branch: they read anomalies and never
     block alerts.
     """
@@ -38,18 +38,22 @@ def run_window_cycle(raw: DataFrame, lookups: Lookups, rules: list, stored_anoma
     if end is not None:
         raw = raw.filter(ts < F.lit(end).cast("timestamp"))
 
-    def in_range(df: DataFrame, col: str) -> DataFrame:
-        c = F.col(col)
+    def in_range(df: DataFrame, col: str, delay: str = "0 minutes") -> DataFrame:
+        c = F.col(col) - F.expr(f"INTERVAL {delay}")
         if start is not None:
             df = df.filter(c >= F.lit(start).cast("timestamp"))
         if end is not None:
             df = df.filter(c < F.lit(end).cast("timestamp"))
         return df
 
-    def save(df: DataFrame, name: str, time_col: str) -> DataFrame:
+    def save(df: DataFrame, name: str, time_col: str, delay: str = "0 minutes") -> DataFrame:
+        # One partition per window: a run replaces the windows that it computes and no others.
         path = os.path.join(out_dir, name)
-        write_partitioned(df.withColumn("event_date", F.to_date(F.col(time_col))), path)
-        return spark.read.parquet(path).drop("event_date")
+        window = F.date_format(F.window(time_col, "5 minutes")["start"], "'w'HHmm")
+        write_partitioned(df.withColumn("event_date", F.to_date(F.col(time_col))).withColumn("event_window", window),
+                          path, "parquet", "event_date", "event_window")
+        # With the schema given, a table that has no rows yet can be read, too.
+        return in_range(spark.read.schema(df.schema).parquet(path).select(*df.columns), time_col, delay)
 
     norm = save(in_range(normalize(raw), "timestamp"), "normalized_logs", "timestamp")
     enr_all = materialize(E.enrich(normalize(raw), lookups), "cycle-enriched", "timestamp")
@@ -62,8 +66,12 @@ def run_window_cycle(raw: DataFrame, lookups: Lookups, rules: list, stored_anoma
     matches = save(in_range(R.apply_rules(feats_all, enr_all, rules), "window"), "rule_matches", "window")
     contexts = L.incident_context(anoms, matches, enr)
     summaries = L.summarize_incidents(contexts)
-    digests = A.alert_digests(anoms.unionByName(in_range(stored_anomalies, "window")), matches)
-    outbox = save(A.raise_window_alerts(digests, stored_alerts), "alerts", "created_at")
+    # Stored rows of a window and service that this run has scored anew don't count again.
+    earlier = in_range(stored_anomalies, "window").join(
+        anoms.select("window", "project", "cluster", "namespace", "service", "model").distinct(),
+        ["window", "project", "cluster", "namespace", "service", "model"], "left_anti")
+    digests = A.alert_digests(anoms.unionByName(earlier), matches)
+    outbox = save(A.raise_window_alerts(digests, stored_alerts), "alerts", "created_at", "5 minutes")
     stages = [("normalized_logs", norm), ("enriched_logs", enr), ("features", feats), ("anomalies", anoms),
               ("anomaly_signals", sigs), ("rule_matches", matches), ("summaries", summaries), ("alerts", outbox)]
     out = None

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,10 +49,12 @@ def indicator_lookup(indicators: DataFrame) -> DataFrame:
 def load_lookups(spark: SparkSession, data_dir: str) -> Lookups:
     """Lookups from a folder; a missing table gives an empty lookup (owners: default -> unknown)."""
     def read(name):
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path) or "://" in data_dir:
-            return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
-        return spark.createDataFrame([], INPUT_SCHEMAS[name])
+        try:
+            return spark.read.schema(INPUT_SCHEMAS[name]).parquet(os.path.join(data_dir, f"{name}.parquet"))
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], INPUT_SCHEMAS[name])
 
     cidrs, inds, owners = read("geo_cidrs"), read("threat_indicators"), read("service_owners")
     if owners.isEmpty():

@@ -48,9 +48,11 @@ def _split_top(schema: str) -> list[str]:
 
 
 
-def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", date_col: str = "event_date") -> None:
+def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", date_col: str = "event_date", *finer: str) -> None:
     """Write by date partition, replacing only the partitions present in ``df``.
 
+    ``finer`` names columns that divide a date further, such as its windows.
+
     Dynamic partition overwrite makes reruns idempotent: a retried batch rewrites the
     dates it touches instead of appending duplicates, and other dates stay as they are.
     """
@@ -58,7 +60,7 @@ def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", date_col:
     configure(spark)
     # No shuffle by date: a day can hold a large share of the rows, so each task writes its own
     # rows, sorted by date so it keeps one open file per partition, with a cap per file.
-    writer = (df.sortWithinPartitions(date_col).write.mode("overwrite").partitionBy(date_col)
+    writer = (df.sortWithinPartitions(date_col, *finer).write.mode("overwrite").partitionBy(date_col, *finer)
               .option("maxRecordsPerFile", 5_000_000))
     if fmt == "json":
         writer.json(path)
