@@ -58,17 +58,23 @@ def text_measures(w: Column, text: Column) -> Column:
         repeated_words(w).alias("n_repeat_words"))
 
 
+def _sketch(text: Column) -> Column:
+    """A number that copies of a text share, near ones mostly: its smallest and largest hash of two words in a row."""
+    pairs = lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1)))
+    return let(F.split(text, " "), lambda w: let(pairs(w), lambda h: F.xxhash64(F.array_min(h), F.array_max(h))))
+
+
 def frequent_lines(documents: DataFrame, host: str, text: str, least_documents: int, least_share: float) -> DataFrame:
     """(host, keys): hashes of the lines that too many documents of a host have.
 
-    Copies of a text count as one document: documents are told apart by the smallest hash of
-    their words, which exact copies share and near copies mostly do.  A host with L lines a
+    Copies of a text count as one document, or a large group of them would lose all its lines:
+    documents are told apart by their sketches.  A host with L lines a
     document on average has at most L / ``least_share`` such lines, so that the list stays short.
     """
     keys = F.array_distinct(F.transform(_lines(F.col(text)), _line_key))
     rows = documents.select(
         F.col(host).alias("host"),
-        F.array_min(F.transform(F.split(F.col(text), " "), lambda x: F.xxhash64(x))).alias("content"),
+        _sketch(F.col(text)).alias("content"),
         # A line of null stands for the document itself.
         F.array_append(keys, F.lit(None).cast("long")).alias("keys")).select("host", "content", F.explode("keys").alias("line"))
     counts = store(rows.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
