@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsentry.llm import decontaminate, line_quality, mixing, simhash, substring_dedup
-from logsentry.llm.common import read, store
+from logsentry.llm.common import free_name, read, store
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,9 +27,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     row = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_mark")
     group = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
     kept = groups.groupBy("component_id", group).agg(F.min(row).alias("kept")).select("kept.*")
-    mark = F.xxhash64(docs["text"])
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]) & (mark == kept["text_mark"]), "left_semi")
-    return rows.dropDuplicates(["doc_id"])
+    mark = free_name(docs, "mark")
+    rows = docs.withColumn(mark, F.xxhash64("text"))
+    rows = rows.join(kept, rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows[mark] == kept["text_mark"]), "left_semi")
+    # Of repeated rows one stays; different texts without an id all do.
+    return rows.dropDuplicates(["doc_id", mark]).drop(mark)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
