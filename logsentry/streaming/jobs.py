@@ -10,7 +10,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import os
 
@@ -49,7 +48,7 @@ def stream_error_rate(spark: SparkSession, landing: str, out_dir: str, checkpoin
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *K,
                             "total_logs", "error_logs")
-        write_version(rows, out_dir, batch_id)
+        rows.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={int(batch_id)}"))
 
     q = (agg.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -71,47 +70,45 @@ def rollup_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_detections(spark: SparkSession, landing: str, lookups: Lookups, rules: list, state_dir: str,
                       checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
-    """Run detections incrementally; returns the final features table."""
+    """Run detections incrementally; returns the final features table.
+
+    Below ``state_dir``, ``normalized`` holds the rows of each micro-batch by date.  The tables
+    ``enriched``, ``features``, ``signals`` and ``rule_matches`` are read with ``read_latest``.
+    """
     configure(spark)
-    norm_path = os.path.join(state_dir, "normalized")
-    feat_path = os.path.join(state_dir, "features")
-    sig_path = os.path.join(state_dir, "signals")
-    rule_path = os.path.join(state_dir, "rule_matches")
+    normalized, enriched, features, signals, matches = (
+        os.path.join(state_dir, name) for name in ("normalized", "enriched", "features", "signals", "rule_matches"))
     raw = cloud_entries_to_raw(select_log_entries(_entries_stream(spark, landing, files_per_trigger)))
+    window, hour, week = (F.expr(f"INTERVAL {x}") for x in ("5 MINUTES", "1 HOUR", "7 DAYS"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = normalize(batch)
-        rows.withColumn("_batch", F.lit(int(batch_id))).write.mode("overwrite").parquet(
-            os.path.join(norm_path, f"batch={int(batch_id)}"))
-        all_norm = spark.read.parquet(norm_path).drop("batch", "_batch")
-        touched = rows.select(E.window_start(F.col("timestamp")).alias("window_start")).distinct()
-        bounds = touched.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
-        if bounds is None or bounds["lo"] is None:
-            return
-        lo, hi = bounds["lo"], bounds["hi"]
-        # Features depend only on the window; baselines reach one hour back for enrichment.
-        hist = all_norm.filter((F.col("timestamp") >= F.lit(lo - dt.timedelta(hours=1)))
-                               & (F.col("timestamp") < F.lit(hi + dt.timedelta(minutes=5))))
-        enriched = E.enrich(hist, lookups)
-        in_touched = enriched.join(touched, E.window_start(enriched["timestamp"]) == touched["window_start"],
-                                   "left_semi")
-        feats = FT.build_window_features(in_touched)
-        write_version(feats, feat_path, batch_id)
-        # Signals and rules of touched windows and of later windows whose lookbacks reach them.
-        horizon = hi + dt.timedelta(days=7, minutes=5)
-        ctx = all_norm.filter((F.col("timestamp") >= F.lit(lo - dt.timedelta(days=7)))
-                              & (F.col("timestamp") < F.lit(horizon)))
-        ctx_enriched = E.enrich(ctx, lookups)
-        ctx_feats = FT.build_window_features(ctx_enriched)
-        keep = (F.col("window_start") >= F.lit(lo)) & (F.col("window_start") < F.lit(horizon))
-        write_version(G.detect_anomaly_signals(ctx_enriched, ctx_feats).filter(keep), sig_path, batch_id)
-        matches = R.apply_rules(ctx_feats, ctx_enriched, rules).withColumnRenamed("window", "window_start")
-        write_version(matches.filter(keep).withColumnRenamed("window_start", "window"), rule_path, batch_id)
+        rows = normalize(batch).withColumn("event_date", F.to_date("timestamp"))
+        own = f"{normalized}/batch={int(batch_id)}"
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("event_date").parquet(own))
+        seconds = F.unix_seconds(E.window_start(F.col("timestamp")))
+        touched = spark.read.schema(rows.schema).parquet(own).agg(F.min(seconds).alias("first"), F.max(seconds).alias("last")).first()
+        # Without rows the bounds are null, and the tables below get an empty version.
+        first, last = (F.timestamp_seconds(F.lit(x).cast("long")) for x in touched)
+
+        # New rows change the error baselines of the hour after them, and need those of the hour before.
+        end = last + hour + window
+        ts, date = F.col("timestamp"), F.col("event_date")
+        stored = spark.read.schema(rows.schema).parquet(normalized).filter(
+            (date >= F.to_date(first - hour)) & (date <= F.to_date(end)) & (ts >= first - hour) & (ts < end))
+        write_version(E.enrich(stored, lookups), "timestamp", enriched, batch_id, first, end)
+        write_version(FT.build_window_features(read_latest(spark, enriched, first, end)), "window_start", features,
+                      batch_id, first, end)
+
+        # Signals look back up to seven days.
+        end = last + week + window
+        logs, numbers = (read_latest(spark, path, first - week, end) for path in (enriched, features))
+        write_version(G.detect_anomaly_signals(logs, numbers), "window_start", signals, batch_id, first, end)
+        write_version(R.apply_rules(numbers, logs, rules), "window", matches, batch_id, first, end)
 
     q = (raw.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return read_latest(spark, feat_path, "window_start")
+    return read_latest(spark, features)
 
 
 # ---------------------------------------------------------------- alerts with state
