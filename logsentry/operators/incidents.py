@@ -59,13 +59,16 @@ def incident_context(anomalies: DataFrame, matches: DataFrame, enriched: DataFra
     return df.select(*WK, "rank", "score", "rule_ids", "log_messages", prompt.alias("prompt"))
 
 
-def cache_key(model: str, prompt) -> F.Column:
-    return F.sha2(F.concat(F.lit(model), F.lit("\n"), prompt), 256)
+def with_cache_key(contexts: DataFrame, model: str) -> DataFrame:
+    """Adds ``k``, the cache key of each prompt.  Contexts that name no model ask ``model``."""
+    if "model" not in contexts.columns:
+        contexts = contexts.withColumn("model", F.lit(model))
+    return contexts.withColumn("k", F.sha2(F.concat("model", F.lit("\n"), "prompt"), 256))
 
 
 def summary_cache_misses(contexts: DataFrame, cache: DataFrame | None, model: str = CONTEXT_MODEL) -> DataFrame:
     """Contexts whose (model, prompt) key is not in the cache table (k, model, created_at, response)."""
-    keyed = contexts.withColumn("k", cache_key(model, F.col("prompt"))).withColumn("model", F.lit(model))
+    keyed = with_cache_key(contexts, model)
     if cache is None:
         return keyed
     return keyed.join(cache.select("k"), "k", "left_anti")
@@ -92,7 +95,7 @@ def summarize_incidents(contexts: DataFrame, cache: DataFrame | None = None,
                         model_fn: Callable[[pd.Series], pd.Series] = local_summary,
                         model: str = CONTEXT_MODEL) -> DataFrame:
     """(window, K, rank, k, response, cached): cached answers reused, the model called for misses only."""
-    keyed = contexts.withColumn("k", cache_key(model, F.col("prompt")))
+    keyed = with_cache_key(contexts, model)
     misses = summary_cache_misses(contexts, cache, model)
 
     def call(batches):
@@ -102,8 +105,7 @@ def summarize_incidents(contexts: DataFrame, cache: DataFrame | None = None,
     fresh = misses.select("k", "prompt").dropDuplicates(["k"]).mapInPandas(call, "k string, response string")
     answers = fresh.withColumn("cached", F.lit(False))
     if cache is not None:
-        answers = answers.unionByName(cache.filter(F.col("model") == model).select(
-            "k", "response", F.lit(True).alias("cached")))
+        answers = answers.unionByName(cache.select("k", "response", F.lit(True).alias("cached")))
     return keyed.join(answers, "k").select(*WK, "rank", "k", "response", "cached")
 
 

@@ -17,6 +17,7 @@ from logsentry.operators import enrich as E
 from logsentry.operators import features as FT
 from logsentry.operators import host_rules as H
 from logsentry.operators import incidents as L
+from logsentry.operators import investigations as I
 from logsentry.operators import normalize as N
 from logsentry.operators import rules as R
 from logsentry.operators import scoring as SC
@@ -31,9 +32,10 @@ from logsentry.sources import pod_logs as PL
 from logsentry.sources import tables as TB
 from logsentry.sources.lookups import RANGE_COLUMNS, invalid_range_count, load_lookups
 
-log = logging.getLogger("logsentry")
 from logsentry.sources.tables import read_table
 
+log = logging.getLogger("logsentry")
+
 
 # ---------------------------------------------------------------- sources
 
@@ -515,12 +517,17 @@ def incident_context(spark, data_dir):
                               enriched(spark, data_dir))
 
 
+def stored_prompts(spark, data_dir):
+    """Prompts as the context stage has stored them, repeated rows once."""
+    return read_table(spark, data_dir, "incident_prompts").dropDuplicates(["incident_id"])
+
+
 def summary_cache_misses(spark, data_dir):
-    return L.summary_cache_misses(incident_context(spark, data_dir), None)
+    return L.summary_cache_misses(stored_prompts(spark, data_dir), read_table(spark, data_dir, "summary_cache"))
 
 
 def summarize_incidents(spark, data_dir):
-    return L.summarize_incidents(incident_context(spark, data_dir))
+    return L.summarize_incidents(stored_prompts(spark, data_dir), read_table(spark, data_dir, "summary_cache"))
 
 
 def merge_summaries(spark, data_dir):
@@ -551,6 +558,31 @@ def host_rule_matches(spark, data_dir):
     return H.host_rule_matches(host_events(spark, data_dir), lookups(spark, data_dir).ranges)
 
 
+# ---------------------------------------------------------------- investigations
+
+def active_iam_grants(spark, data_dir, as_of=None):
+    changes = stage(spark, data_dir, "iam_changes", lambda: I.iam_changes(entries(spark, data_dir)))
+    return I.active_iam_grants(changes, as_of)
+
+
+def audit_pod_exposure(spark, data_dir, as_of=None):
+    return I.audit_pod_exposure(read_table(spark, data_dir, "pod_snapshots"), lookups(spark, data_dir).owners, as_of)
+
+
+def correlate_incidents(spark, data_dir):
+    return I.correlate_incidents(stored_anomalies(spark, data_dir), rule_matches(spark, data_dir),
+                                 signals(spark, data_dir))
+
+
+def hunt_indicators(spark, data_dir):
+    hosts = [host_events(spark, data_dir), read_table(spark, data_dir, "host_audit_events")]
+    return I.hunt_indicators(normalized(spark, data_dir), hosts, lookups(spark, data_dir).indicators)
+
+
+def ingest_lag(spark, data_dir):
+    return I.ingest_lag(entries(spark, data_dir))
+
+
 # ---------------------------------------------------------------- stored tables
 
 def _write_and_read(spark, rows: DataFrame, name: str) -> DataFrame:

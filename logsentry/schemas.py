@@ -23,6 +23,13 @@ INPUT_SCHEMAS = {
         "event_id bigint, ts timestamp, host string, program string, pid int, severity string, "
         "identity string, src_ip string, dst_ip string, dst_port int, bytes_out bigint, "
         "file_path string, message string"),
+    "host_audit_events": (
+        "event_id bigint, ts timestamp, host string, program string, pid int, severity string, "
+        "identity string, src_ip string, file_path string, message string"),
+    "incident_prompts": (
+        "incident_id bigint, window timestamp, project string, cluster string, namespace string, "
+        "service string, rank int, model string, prompt string"),
+    "summary_cache": "k string, model string, created_at timestamp, response string",
     "anomaly_records": (
         "created_at timestamp, window timestamp, project string, cluster string, namespace string, "
         "service string, score double, confidence double, model string, risk_level string, "

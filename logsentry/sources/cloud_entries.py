@@ -58,6 +58,18 @@ def _first_nonempty(*cols: Column) -> Column:
     return F.coalesce(*[F.when(c != "", c) for c in cols], F.lit(""))
 
 
+def acting_principal(pv: Column) -> Column:
+    """Who made the call of an audit record, '' if it names nobody."""
+    return F.coalesce(*[J.nonempty_string(J.at(pv, f"$.authenticationInfo.{k}")) for k in
+                        ("principalEmail", "principalSubject")], F.lit(""))
+
+
+def audited_resource(pv: Column) -> Column:
+    """What an audit record's call was about, '' if it names nothing."""
+    return F.coalesce(*[J.nonempty_string(J.at(pv, f"$.{k}")) for k in
+                        ("request.name", "request.resource", "resourceName")], F.lit(""))
+
+
 def cloud_entries_to_raw(entries: DataFrame) -> DataFrame:
     """One raw log row per entry; payload keeps the entry's JSON parts and a canonical message."""
     # Parse each JSON part once; the next projection reads the variants many times.
@@ -96,12 +108,11 @@ def cloud_entries_to_raw(entries: DataFrame) -> DataFrame:
         _first_nonempty(ps("$.serviceName"), labels["container_name"], F.col("resource.type")).alias("service"),
         F.coalesce(labels["pod_name"], F.lit("")).alias("pod"),
         F.coalesce(F.col("severity"), F.lit("DEFAULT")).alias("severity"),
-        F.coalesce(ps("$.authenticationInfo.principalEmail"), ps("$.authenticationInfo.principalSubject"),
-                   F.lit("")).alias("user"),
+        acting_principal(pv).alias("user"),
         F.coalesce(ps("$.methodName"), F.lit("")).alias("method"),
         F.coalesce(ps("$.requestMetadata.callerIp"), ps("$.requestMetadata.requestAttributes.remoteIp"),
                    F.lit("")).alias("ip"),
-        F.coalesce(ps("$.request.name"), ps("$.request.resource"), ps("$.resourceName"), F.lit("")).alias("resource"),
+        audited_resource(pv).alias("resource"),
         payload.alias("payload"),
     )
     return out.select(*RAW_COLUMNS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsentry.functions.json import strip
@@ -34,8 +34,7 @@ def select_pods(pods: DataFrame, allowlist: Sequence[str] | None = None, max_pod
         df = df.filter(F.col("service").isin(*[a.lower() for a in allowlist]))
     if max_pods is not None:
         firsts = (df.groupBy("pod_uid").agg(F.min(F.struct("namespace", "pod_name")).alias("k"))
-                  .withColumn("r", F.row_number().over(Window.orderBy("k.namespace", "k.pod_name", "pod_uid")))
-                  .filter(F.col("r") <= max_pods).select("pod_uid"))
+                  .orderBy("k.namespace", "k.pod_name", "pod_uid").limit(max_pods).select("pod_uid"))
         df = df.join(firsts, "pod_uid", "left_semi")
     return df.select("snapshot_at", "cluster", "namespace", "pod_name", "pod_uid", "service")
 
@@ -61,21 +60,30 @@ def _any_true(arr: Column, pred) -> Column:
     return F.coalesce(F.exists(arr, pred), F.lit(False))
 
 
+def security_flags() -> dict[str, Column]:
+    """What a pod spec may do on its node; unknown counts as false."""
+    return {
+        "privileged": _any_true(F.col("containers"), lambda c: F.coalesce(c["privileged"], F.lit(False))),
+        "runAsRoot": _any_true(F.col("containers"), lambda c: F.coalesce(c["run_as_user"] == 0, F.lit(False))),
+        "hostMount": _any_true(F.col("volumes"), lambda v: v["host_path"].isNotNull()),
+        "hostPID": F.coalesce(F.col("host_pid"), F.lit(False)),
+        "hostNetwork": F.coalesce(F.col("host_network"), F.lit(False)),
+        "hostIPC": F.coalesce(F.col("host_ipc"), F.lit(False)),
+    }
+
+
+def restart_count() -> Column:
+    """Restarts of all containers of a pod together."""
+    return F.aggregate(F.coalesce(F.col("container_statuses"), F.array()), F.lit(0).cast("bigint"),
+                       lambda acc, s: acc + F.coalesce(s["restart_count"], F.lit(0)).cast("bigint"))
+
+
 def pod_inventory(pods: DataFrame, projects: DataFrame) -> DataFrame:
     """One INFO ``k8s.inventory`` row per snapshot, carrying restarts, phase, node and security flags."""
-    security = F.struct(
-        _any_true(F.col("containers"), lambda c: F.coalesce(c["privileged"], F.lit(False))).alias("privileged"),
-        _any_true(F.col("containers"), lambda c: F.coalesce(c["run_as_user"] == 0, F.lit(False))).alias("runAsRoot"),
-        _any_true(F.col("volumes"), lambda v: v["host_path"].isNotNull()).alias("hostMount"),
-        F.coalesce(F.col("host_pid"), F.lit(False)).alias("hostPID"),
-        F.coalesce(F.col("host_network"), F.lit(False)).alias("hostNetwork"),
-        F.coalesce(F.col("host_ipc"), F.lit(False)).alias("hostIPC"),
-    )
-    restarts = F.aggregate(F.coalesce(F.col("container_statuses"), F.array()), F.lit(0).cast("bigint"),
-                           lambda acc, s: acc + F.coalesce(s["restart_count"], F.lit(0)).cast("bigint"))
+    security = F.struct(*[on.alias(name) for name, on in security_flags().items()])
     k8s = F.struct(
         F.lit(True).alias("inventory"),
-        restarts.alias("restartCount"),
+        restart_count().alias("restartCount"),
         F.col("phase").alias("phase"),
         F.coalesce(F.col("node_name"), F.lit("")).alias("node"),
         F.col("labels").alias("labels"),
