@@ -83,14 +83,28 @@ def alert_digests(anomalies: DataFrame, matches: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- sequential scans, segmented
 
 def _segments(df: DataFrame, partition: list[str], gap_seconds: int, strict: bool) -> DataFrame:
-    """Session id per row: a new session starts after a gap larger (or at least, when not strict)."""
-    order = [F.col("created_at"), F.col("_order")]
-    w = Window.partitionBy(*partition).orderBy(*order)
-    prev = F.lag("created_at").over(w)
+    """Session per row, named by its first time: one starts after a gap larger (or at least, when not strict).
+
+    Rows are ordered within hours, in parallel.  What an hour takes over from earlier ones, the
+    last time seen and the open session, comes from tables of one row an hour.
+    """
+    hour = [*partition, "_hour"]
+    rows = Window.partitionBy(*hour).orderBy("created_at", "_order")
+    hours = Window.partitionBy(*partition).orderBy("_hour")
+    df = df.withColumn("_hour", F.floor(F.unix_seconds("created_at") / 3600))
+    seen = (df.groupBy(*hour).agg(F.max("created_at").alias("_last"))
+            .select(*hour, F.lag("_last").over(hours).alias("_before")))
+    df = df.join(seen, hour)
+    prev = F.coalesce(F.lag("created_at").over(rows), F.col("_before"))
     gap = (_micros("created_at") - F.unix_micros(prev)) / 1_000_000
     starts = prev.isNull() | ((gap > gap_seconds) if strict else (gap >= gap_seconds))
-    df = df.withColumn("_start", F.when(starts, 1).otherwise(0))
-    return df.withColumn("_segment", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    df = df.withColumn("_start", F.when(starts, F.col("created_at")))
+    earlier = hours.rowsBetween(Window.unboundedPreceding, -1)
+    opened = (df.groupBy(*hour).agg(F.max("_start").alias("_opened"))
+              .select(*hour, F.last("_opened", ignorenulls=True).over(earlier).alias("_open")))
+    own = F.last("_start", ignorenulls=True).over(rows.rowsBetween(Window.unboundedPreceding, 0))
+    return df.withColumn("_own", own).join(opened, hour).withColumn(
+        "_segment", F.unix_micros(F.coalesce("_own", "_open")))
 
 
 DEDUP_OUT = "id string, created_at timestamp, fingerprint string, kept boolean, _stored boolean"
@@ -191,8 +205,7 @@ def route(kept: DataFrame, sent_history: DataFrame | None = None) -> DataFrame:
         k = k.unionByName(sent_history.select("id", "created_at", "fingerprint", F.lit("").alias("_order"),
                                               F.lit(True).alias("_seed"), F.col("channel").alias("_seed_channel"),
                                               F.lit(0).alias("_seed_first")))
-    k = k.withColumn("_all", F.lit(0))
-    seg = _segments(k, ["_all"], THROTTLE_SECONDS, strict=False)
+    seg = _segments(k, [], THROTTLE_SECONDS, strict=False)
     out = _scan_partitions(seg, ["_segment"], ["created_at", "_seed_first", "_order"], _route_scan, ROUTE_OUT)
     return out.filter(~F.col("_seed")).drop("_seed")
 

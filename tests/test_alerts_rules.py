@@ -29,6 +29,19 @@ def test_route_throttle(spark):
     assert got == {"a": ("slack", 1), "b": ("webhook", 1), "c": ("slack", 1), "d": ("none", 0), "e": ("slack", 1)}
 
 
+def test_routing_goes_on_across_hours(spark):
+    # Every 25 seconds for two hours with a pause: one throttled run that spans an hour's edge, then another.
+    times = [t for t in range(3000, 10200, 25) if not 7300 < t < 7400]
+    got = {r.id: r.channel for r in A.route_alerts(_alerts(spark, [(str(t), t, f"f{t}") for t in times])).collect()}
+    free, expected = {"slack": 0, "webhook": 0}, {}
+    for t in times:
+        channel = next((c for c in free if free[c] <= t), "none")
+        expected[str(t)] = channel
+        if channel != "none":
+            free[channel] = t + 60
+    assert got == expected
+
+
 def test_stream_alerts_equals_batch(spark, small_dir):
     from logsentry.session import scratch_path
     from logsentry.sources.tables import read_table
