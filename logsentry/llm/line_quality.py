@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from logsentry.llm.common import free_name, let, small, store, words
 
 BROADCAST_HOSTS = 100_000
+BROADCAST_TEXTS = 200_000
+OWN_SHARE = 0.04  # of a text's word pairs; one changed word makes two new pairs, 4% of a text of 50 words
 BLANKS = " \t\r\x0b\f"
 
 
@@ -58,25 +60,57 @@ def text_measures(w: Column, text: Column) -> Column:
         repeated_words(w).alias("n_repeat_words"))
 
 
+def _pairs(text: Column) -> Column:
+    """Hashes of all two words in a row."""
+    return let(F.split(text, " "), lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1))))
+
+
 def _sketch(text: Column) -> Column:
-    """A number that copies of a text share, near ones mostly: its smallest and largest hash of two words in a row."""
-    pairs = lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1)))
-    return let(F.split(text, " "), lambda w: let(pairs(w), lambda h: F.xxhash64(F.array_min(h), F.array_max(h))))
+    """A number that near-copies mostly share, but other similar texts may, too: the smallest and largest hash of its word pairs."""
+    return let(_pairs(text), lambda h: F.xxhash64(F.array_min(h), F.array_max(h)))
+
+
+def near_copies(documents: DataFrame, text: str) -> DataFrame:
+    """(content, copy_of): for hashes of texts that share a sketch with others, which document they are.
+
+    Pages of one template share most of their text and so often a sketch.  Therefore the texts of
+    a sketch are compared by the word pairs that at most half of them hold.  A text is a document
+    of its own if it alone holds more than ``OWN_SHARE`` of its pairs.  Else it is a copy: of the
+    text that most of the sketch's texts repeat, or, if more than that share of its pairs is
+    rare, of the text that has the same rare pairs.
+    """
+    texts = documents.select(F.xxhash64(F.col(text)).alias("content"), F.col(text).alias("text"))
+    marks = store(texts.select("content", _sketch(F.col("text")).alias("sketch")).distinct(), "text-sketches")
+    shared = marks.groupBy("sketch").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+    marks = store(marks.join(shared, "sketch"), "shared-sketches")
+    pairs = (texts.join(small(marks, BROADCAST_TEXTS), "content").dropDuplicates(["content"])
+             .select("content", "sketch", "texts", F.array_distinct(_pairs(F.col("text"))).alias("pairs"))
+             .select("content", "sketch", "texts", F.size("pairs").alias("size"), F.explode("pairs").alias("pair")))
+    rare = (pairs.groupBy("sketch", "pair").agg(F.count(F.lit(1)).alias("holders"), F.max("texts").alias("of"))
+            .filter("2 * holders <= of").drop("of"))
+    found = pairs.join(rare, ["sketch", "pair"]).groupBy("content").agg(
+        F.max("size").alias("size"), F.count(F.lit(1)).alias("rare"), F.count_if(F.col("holders") == 1).alias("own"),
+        F.min(F.when(F.col("holders") > 1, F.col("pair"))).alias("mark"))
+    most = OWN_SHARE * F.col("size")
+    return marks.join(found, "content", "left").select("content", F.when(F.col("own") > most, F.col("content")).when(
+        F.col("rare") > most, F.xxhash64("sketch", "mark")).otherwise(F.col("sketch")).alias("copy_of"))
 
 
 def frequent_lines(documents: DataFrame, host: str, text: str, least_documents: int, least_share: float) -> DataFrame:
     """(host, keys): hashes of the lines that too many documents of a host have.
 
-    Copies of a text count as one document, or a large group of them would lose all its lines:
-    documents are told apart by their sketches.  A host with L lines a
-    document on average has at most L / ``least_share`` such lines, so that the list stays short.
+    Copies and near-copies of a text count as one document, or a large group of them would lose
+    all its lines.  A host with L lines a document on average has at most L / ``least_share``
+    such lines, so that the list stays short.
     """
+    copies = store(near_copies(documents, text), "near-copies-of-texts")
     keys = F.array_distinct(F.transform(_lines(F.col(text)), _line_key))
     rows = documents.select(
         F.col(host).alias("host"),
-        _sketch(F.col(text)).alias("content"),
+        F.xxhash64(F.col(text)).alias("content"),
         # A line of null stands for the document itself.
-        F.array_append(keys, F.lit(None).cast("long")).alias("keys")).select("host", "content", F.explode("keys").alias("line"))
+        F.array_append(keys, F.lit(None).cast("long")).alias("keys")).join(small(copies, BROADCAST_TEXTS), "content", "left")
+    rows = rows.select("host", F.coalesce("copy_of", "content").alias("document"), F.explode("keys").alias("line"))
     counts = store(rows.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
                    .filter(F.col("line").isNull() | (F.col("n") > least_documents)), "line-counts")
     total = counts.filter("line is null").select("host", F.col("n").alias("documents"))
