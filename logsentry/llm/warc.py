@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logsentry.llm.common import small, store
 
 END = "\r\n\r\n"
-HEAD_BYTES = 1 << 16  # longest record header that is looked for
+HEAD_BYTES = 1 << 16  # read at first to find a record's header; longer ones take more
 BLOCK = 1 << 22
 BROADCAST_PAYLOADS = 200_000
 SCHEMA = ("path string, offset long, length long, type string, record_id string, refers_to string, uri string, "
@@ -90,7 +90,10 @@ def _checked(fields: dict[str, str], payload: bytes) -> tuple[dict[str, str], by
 
 
 def _plain(blocks: _Blocks, at: int) -> tuple[dict[str, str], bytes, int]:
-    head = blocks.get(at, min(HEAD_BYTES, blocks.size - at)).partition(END.encode())[0]
+    n = min(HEAD_BYTES, blocks.size - at)
+    while END.encode() not in (data := blocks.get(at, n)) and data.startswith(b"WARC/") and n < blocks.size - at:
+        n = min(4 * n, blocks.size - at)
+    head = data.partition(END.encode())[0]
     fields, begin = _parse(head), at + len(head) + len(END)
     end = begin + int(fields["content-length"])
     if end + len(END) > blocks.size or blocks.get(end, len(END)) != END.encode():
