@@ -261,19 +261,22 @@ def autoencoder_batch(trains: list[np.ndarray], tests: list[np.ndarray], hidden=
             acts.append(np.maximum(z, 0.0) if i < L - 1 else z)
         return acts
 
-    # Mini-batches walk a shuffled order of each training set, reshuffled after every pass.
+    # Mini-batches walk a shuffled order of each training set.  The batch that ends a pass is filled
+    # up from the next order, and there are enough steps to use every row once at least.
     perms = [rng.permutation(n) for n in ns]
     pos = np.zeros(B, dtype=int)
     idx = np.zeros((B, bs), dtype=int)
     rows = np.arange(B)[:, None]
-    for step in range(1, max_iter + 1):
+    for step in range(1, max(max_iter, int(np.max(-(-ns // eff)))) + 1):
         for j in range(B):
             e = eff[j]
-            if pos[j] + e > ns[j]:
-                perms[j] = rng.permutation(ns[j])
-                pos[j] = 0
-            idx[j, :e] = perms[j][pos[j]:pos[j] + e]
+            rest = perms[j][pos[j]:pos[j] + e]
+            idx[j, :len(rest)] = rest
             pos[j] += e
+            if len(rest) < e:
+                perms[j] = rng.permutation(ns[j])
+                pos[j] = e - len(rest)
+                idx[j, len(rest):e] = perms[j][:pos[j]]
         X = padded[rows, idx]
         acts = forward(X)
         delta = (acts[-1] - X) * mask / scale

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from logsentry.operators import host_rules as HR
+from logsentry.operators import models
 from logsentry.operators import scoring as SC
 from logsentry.schemas import FEATURE_NAMES, INPUT_SCHEMAS
 from tests.test_alerts_rules import FEATS
@@ -78,3 +79,12 @@ def test_count_and_distinct_rules(spark):
     assert got == {("os.failed_ssh_brute_force", "9.9.9.9")}
     d = {(r.rule_id, r.src_ip, r.distinct_count) for r in HR.host_distinct_matches(_events(spark, rows)).collect()}
     assert d == {("os.password_spray_attack", "8.8.8.8", 10)}
+
+
+def test_autoencoder_uses_every_training_row():
+    # A row of NaN spoils the weights of the model that trains on it.
+    trains = [np.ones((95, 10)) for _ in range(95)]
+    for i, rows in enumerate(trains):
+        rows[i] = np.nan
+    scores = models.autoencoder_batch(trains, [np.ones((1, 10))] * 95, max_iter=1, batch=10)
+    assert np.isnan(scores).all()
