@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsentry.llm import (chat, decontaminate, language_id, line_quality, mixing, simhash, substring_dedup, toxicity,
+from logsentry.llm import (byte_pairs, chat, decontaminate, filter_audit, language_id, lexical_search, line_quality, mixing, simhash, substring_dedup, toxicity,
                            url_rules, warc)
 from logsentry.llm.common import read, small, words
 from logsentry.session import scratch_path
@@ -99,3 +101,29 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and the group of near-copies that it belongs to."""
     groups = simhash.group_near_copies(read(spark, folder, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Encodes each document, decodes the tokens again, and returns digests of both.
+
+    ``vocabulary`` is a file of ranked tokens; by default a multilingual one in the folder that
+    the environment variable TOKENIZER_DIR names.
+    """
+    known = byte_pairs.read_vocabulary(
+        vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    docs = read(spark, folder, "documents")
+    encoded = docs.select("doc_id", byte_pairs.encode(spark, known, F.col("text")).alias("tokens"))
+    decoded = encoded.withColumn("decoded", byte_pairs.decode(spark, known, F.col("tokens")))
+    return decoded.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, in every order."""
+    return filter_audit.audit_orders(
+        filter_audit.count_failures(read(spark, folder, "documents"), read(spark, folder, "labels")))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most weight of words with each benchmark item."""
+    return lexical_search.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

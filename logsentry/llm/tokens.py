@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
@@ -88,6 +91,19 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return out
 
 
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def blocks(data: bytes, limit: int = BLOCK) -> Iterator[bytes]:
+    """Parts of at least ``limit`` bytes, save the last one, that end at white space and so split no word."""
+    start = 0
+    while start < len(data):
+        space = _SPACE.search(data, start + limit) if start + limit < len(data) else None
+        end = space.end() if space else len(data)
+        yield data[start:end]
+        start = end
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = 8 * BLOCK):
     """Parts of a batch whose texts add up to ``limit`` bytes, or hold one longer text."""
     sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
