@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logsentry.llm.common import free_name, let, small, store, words
 
-BROADCAST_HOSTS = 100_000
+BROADCAST_LINES = 1_000_000
 BROADCAST_TEXTS = 200_000
 OWN_SHARE = 0.04  # of a text's word pairs; one changed word makes two new pairs, 4% of a text of 50 words
 BLANKS = " \t\r\x0b\f"
@@ -70,19 +70,17 @@ def _sketch(text: Column) -> Column:
     return let(_pairs(text), lambda h: F.xxhash64(F.array_min(h), F.array_max(h)))
 
 
-def near_copies(documents: DataFrame, text: str) -> DataFrame:
-    """(content, copy_of): for hashes of texts that share a sketch with others, which document they are.
+def near_copies(documents: DataFrame, text: str, marks: DataFrame) -> DataFrame:
+    """(content, copy_of): which document each text is, among the texts of ``marks`` with its sketch.
 
-    Pages of one template share most of their text and so often a sketch.  Therefore the texts of
-    a sketch are compared by the word pairs that at most half of them hold.  A text is a document
-    of its own if it alone holds more than ``OWN_SHARE`` of its pairs.  Else it is a copy: of the
-    text that most of the sketch's texts repeat, or, if more than that share of its pairs is
-    rare, of the text that has the same rare pairs.
+    ``marks`` has a text's hash, its sketch and how many texts share that (``content``, ``sketch``,
+    ``texts``).  Pages of one template share most of their text and so often a sketch.  Therefore
+    the texts of a sketch are compared by the word pairs that at most half of them hold.  A text is
+    a document of its own if it alone holds more than ``OWN_SHARE`` of its pairs.  Else it is a
+    copy: of the text that most of the sketch's texts repeat, or, if more than that share of its
+    pairs is rare, of the text that has the same rare pairs.
     """
     texts = documents.select(F.xxhash64(F.col(text)).alias("content"), F.col(text).alias("text"))
-    marks = store(texts.select("content", _sketch(F.col("text")).alias("sketch")).distinct(), "text-sketches")
-    shared = marks.groupBy("sketch").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
-    marks = store(marks.join(shared, "sketch"), "shared-sketches")
     pairs = (texts.join(small(marks, BROADCAST_TEXTS), "content").dropDuplicates(["content"])
              .select("content", "sketch", "texts", F.array_distinct(_pairs(F.col("text"))).alias("pairs"))
              .select("content", "sketch", "texts", F.size("pairs").alias("size"), F.explode("pairs").alias("pair")))
@@ -96,47 +94,51 @@ def near_copies(documents: DataFrame, text: str) -> DataFrame:
         F.col("rare") > most, F.xxhash64("sketch", "mark")).otherwise(F.col("sketch")).alias("copy_of"))
 
 
-def frequent_lines(documents: DataFrame, host: str, text: str, least_documents: int, least_share: float) -> DataFrame:
-    """(host, keys): hashes of the lines that too many documents of a host have.
+def frequent_lines(documents: DataFrame, host: str, text: str, least_documents: int, least_share: float,
+                   most_documents: int) -> DataFrame:
+    """(host, line): hashes of the lines that too many documents of a host have.
 
     Copies and near-copies of a text count as one document, or a large group of them would lose
-    all its lines.  A host with L lines a document on average has at most L / ``least_share``
-    such lines, so that the list stays short.
+    all its lines.  That can only lower a line's count, so near-copies are looked for just among
+    the texts that hold a line over the limits.  A host has as many documents as its texts have
+    sketches: a few less than there are, as some different texts share one.
     """
-    copies = store(near_copies(documents, text), "near-copies-of-texts")
     keys = F.array_distinct(F.transform(_lines(F.col(text)), _line_key))
-    rows = documents.select(
-        F.col(host).alias("host"),
-        F.xxhash64(F.col(text)).alias("content"),
-        # A line of null stands for the document itself.
-        F.array_append(keys, F.lit(None).cast("long")).alias("keys")).join(small(copies, BROADCAST_TEXTS), "content", "left")
-    rows = rows.select("host", F.coalesce("copy_of", "content").alias("document"), F.explode("keys").alias("line"))
-    counts = store(rows.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
-                   .filter(F.col("line").isNull() | (F.col("n") > least_documents)), "line-counts")
-    total = counts.filter("line is null").select("host", F.col("n").alias("documents"))
-    lines = counts.filter("line is not null")
-    return (lines.join(total, lines["host"].eqNullSafe(total["host"]))
-            .filter(F.col("n") > least_share * F.col("documents"))
-            .groupBy(lines["host"]).agg(F.collect_list("line").alias("keys")))
+    texts = store(documents.select(F.col(host).alias("host"), F.xxhash64(F.col(text)).alias("content"),
+                                   _sketch(F.coalesce(F.col(text), F.lit(""))).alias("sketch"), keys.alias("keys")).distinct(), "lines-of-texts")
+    total = texts.select("host", "sketch").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
+    limit = F.least(F.greatest(F.lit(least_documents), least_share * F.col("documents")), F.lit(most_documents))
+    total = total.select(F.col("host").alias("of"), limit.alias("limit"))
+    lines = texts.select("host", "content", "sketch", F.explode("keys").alias("line"))
+    counts = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > min(least_documents, most_documents))
+    common = store(counts.join(total, F.col("host").eqNullSafe(F.col("of"))).filter("n > limit")
+                   .select(F.col("host").alias("of"), F.col("line").alias("common"), "limit"), "common-lines")
+    holders = store(lines.join(small(common, BROADCAST_LINES), F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("common")))
+                    .select("host", "line", "limit", "content", "sketch"), "texts-with-common-lines")
+    marks = holders.select("content", "sketch").distinct()
+    shared = marks.groupBy("sketch").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+    copies = near_copies(documents, text, store(marks.join(shared, "sketch"), "shared-sketches"))
+    held = holders.join(copies, "content", "left").select("host", "line", "limit", F.coalesce("copy_of", "content").alias("document"))
+    return held.distinct().groupBy("host", "line", "limit").agg(F.count(F.lit(1)).alias("n")).filter("n > limit").select("host", "line")
 
 
 def judge_quality(documents: DataFrame, host: str = "source", text: str = "text", least_words: int = 50,
                   most_repeated: float = 0.5, least_documents: int = 10, least_share: float = 0.05,
-                  least_left: float = 0.3) -> DataFrame:
+                  most_documents: int = 100_000, least_left: float = 0.3) -> DataFrame:
     """Adds text measures, ``clean_text``, ``base_failed`` and ``kept`` to every document.
 
     A text fails the base rules with fewer than ``least_words`` words, or with more than
     ``most_repeated`` of them in repeated three-word windows.  Lines that more than
-    ``least_documents`` documents and ``least_share`` of the host's documents have are taken out
-    of ``clean_text``.  A document is kept if it passes the base rules and at least
+    ``least_documents`` documents and ``least_share`` of the host's documents have, or more than
+    ``most_documents`` in any case, are taken out of ``clean_text``.  A document is kept if it passes the base rules and at least
     ``least_left`` of its words are left.
 
     Null and empty texts have no words and fail; a null host is a host of its own.  Repeated rows
     get equal results and, like other copies of a text, count as one document.
     """
-    frequent = store(frequent_lines(documents, host, text, least_documents, least_share), "frequent-lines")
-    frequent = small(frequent.select(F.col("host").alias("frequent_host"), F.col("keys").alias("frequent_keys")),
-                     BROADCAST_HOSTS)
+    lines = store(frequent_lines(documents, host, text, least_documents, least_share, most_documents), "frequent-lines")
+    frequent = lines.groupBy(F.col("host").alias("frequent_host")).agg(F.collect_list("line").alias("frequent_keys"))
+    frequent = F.broadcast(frequent) if lines.count() <= BROADCAST_LINES else frequent
     m, r = free_name(documents, "measures"), free_name(documents, "removed_words")
     rows = documents.join(frequent, documents[host].eqNullSafe(frequent["frequent_host"]), "left")
     lines = F.split(F.col(text), "\n")
