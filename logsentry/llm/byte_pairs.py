@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 # Contractions, then words, numbers and signs with at most one space before them, then white space.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED = 400_000  # pieces, and pairs of tokens, that a Python process keeps results for
+REMEMBERED = 200_000  # pieces, and pairs of tokens, that a Python process keeps results for
 LONG_TEXT = 1_000_000  # characters from which a text's pieces are taken in parts
 
 
