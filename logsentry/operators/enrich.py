@@ -113,9 +113,14 @@ def error_rate_5m(normalized: DataFrame) -> DataFrame:
                     *K, "total_logs", "error_logs"))
 
 
-def baseline_dim(normalized: DataFrame) -> DataFrame:
-    """(window_start, K, baseline_error_rate): error share of the scope in the hour before the window."""
+def baseline_dim(normalized: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """(window_start, K, baseline_error_rate): error share of the scope in the hour before the window.
+
+    ``earlier`` has the columns of ``error_rate_5m`` for windows whose logs are not in ``normalized``.
+    """
     roll = error_rate_5m(normalized)
+    if earlier is not None:
+        roll = roll.unionByName(earlier, allowMissingColumns=True)
     frame = Window.partitionBy(*K).orderBy(F.unix_seconds("window_start")).rangeBetween(-3600, -1)
     tot = F.sum("total_logs").over(frame)
     err = F.sum("error_logs").over(frame)
@@ -169,11 +174,11 @@ def baseline_error_rate(normalized: DataFrame) -> DataFrame:
             .select(*NORMALIZED_COLUMNS, F.coalesce("baseline_error_rate", F.lit(0.0)).alias("baseline_error_rate")))
 
 
-def enrich(normalized: DataFrame, lookups: Lookups) -> DataFrame:
-    """Every enrichment column, plus payload.soc with tags, owner and baseline."""
+def enrich(normalized: DataFrame, lookups: Lookups, earlier: DataFrame | None = None) -> DataFrame:
+    """Every enrichment column, plus payload.soc with tags, owner and baseline; ``earlier`` as in ``baseline_dim``."""
     g = geo_dim(normalized, lookups)
     o = owner_dim(normalized, lookups.owners)
-    b = baseline_dim(normalized)
+    b = baseline_dim(normalized, earlier)
     df = (with_window(normalized).join(g, "ip", "left").join(o, "service", "left")
           .join(b, ["window_start", *K], "left"))
     df = _threat_tags(df, lookups.indicators)

@@ -20,52 +20,6 @@ def _c(n: float) -> float:
     return 2.0 * (math.log(n - 1.0) + 0.5772156649015329) - 2.0 * (n - 1.0) / n
 
 
-def _grow_forest(X: np.ndarray, rng: np.random.Generator, n_trees: int, psi: int, max_depth: int):
-    """Grow ``n_trees`` isolation trees at once, one level per step, with heap-numbered nodes.
-
-    Returns per-tree arrays (feature, threshold, size); feature -1 marks a leaf.
-    """
-    n, nf = X.shape
-    width = 2 ** (max_depth + 1)
-    feat = np.full((n_trees, width), -1, dtype=np.int64)
-    thr = np.zeros((n_trees, width))
-    size = np.zeros((n_trees, width), dtype=np.int64)
-    idx = np.stack([rng.choice(n, psi, replace=False) for _ in range(n_trees)])
-    rows = X[idx.reshape(-1)]
-    tree = np.repeat(np.arange(n_trees), psi)
-    node = np.zeros(n_trees * psi, dtype=np.int64)
-    active = np.ones(n_trees * psi, dtype=bool)
-    for depth in range(max_depth + 1):
-        key = tree * width + node
-        order = np.argsort(key[active], kind="stable")
-        act_idx = np.flatnonzero(active)[order]
-        if len(act_idx) == 0:
-            break
-        k = key[act_idx]
-        starts = np.flatnonzero(np.r_[True, k[1:] != k[:-1]])
-        counts = np.diff(np.r_[starts, len(k)])
-        gk = k[starts]
-        gt, gn = gk // width, gk % width
-        size[gt, gn] = counts
-        vals = rows[act_idx]
-        lo = np.minimum.reduceat(vals, starts, axis=0)
-        hi = np.maximum.reduceat(vals, starts, axis=0)
-        splittable = (hi > lo) & (counts[:, None] > 1) & (depth < max_depth)
-        pick = np.where(splittable, rng.random((len(starts), nf)), -1.0)
-        f = np.argmax(pick, axis=1)
-        can = splittable.any(axis=1)
-        t = lo[np.arange(len(f)), f] + rng.random(len(f)) * (hi[np.arange(len(f)), f] - lo[np.arange(len(f)), f])
-        feat[gt[can], gn[can]] = f[can]
-        thr[gt[can], gn[can]] = t[can]
-        grp = np.repeat(np.arange(len(starts)), counts)
-        moving = can[grp]
-        go_left = vals[np.arange(len(act_idx)), f[grp]] < t[grp]
-        new_node = np.where(go_left, 2 * node[act_idx] + 1, 2 * node[act_idx] + 2)
-        node[act_idx] = np.where(moving, new_node, node[act_idx])
-        active[act_idx] = moving
-    return feat, thr, size
-
-
 def _forest_path_lengths(forest, X: np.ndarray, max_depth: int) -> np.ndarray:
     feat, thr, size = forest
     n_trees = feat.shape[0]
@@ -87,73 +41,22 @@ def _forest_path_lengths(forest, X: np.ndarray, max_depth: int) -> np.ndarray:
     return (depth + c).reshape(n_trees, m).mean(axis=0)
 
 
-def isolation_forest_scores(train: np.ndarray, test: np.ndarray, n_trees: int = 200, sample: int = 256,
-                            seed: int = 42) -> np.ndarray:
-    """Negated decision value (larger = more isolated) of an isolation forest (Liu, Ting, Zhou 2008)."""
-    rng = np.random.default_rng(seed)
-    n = len(train)
-    psi = min(sample, n)
-    max_depth = int(math.ceil(math.log2(max(psi, 2))))
-    forest = _grow_forest(train, rng, n_trees, psi, max_depth)
-    mean_path = _forest_path_lengths(forest, test, max_depth)
-    score = np.power(2.0, -mean_path / max(_c(psi), 1e-12))
-    return score - 0.5
+def _draws(key: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Numbers in [0, 1) that depend on nothing but the row's key and the column."""
+    x = key[:, None] + (columns.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) * 2.0 ** -53
 
 
-def autoencoder_scores(train: np.ndarray, test: np.ndarray, hidden=(16, 8, 16), max_iter: int = 500,
-                       seed: int = 42, batch: int = 200, lr: float = 1e-3, alpha: float = 1e-4) -> np.ndarray:
-    """Mean squared reconstruction error of an MLP trained (Adam, ReLU) to reproduce its input.
+def isolation_forest_batch(trains: list[np.ndarray], tests: list[np.ndarray], keys: list[int], n_trees: int = 200,
+                           sample: int = 256, seed: int = 42) -> list[np.ndarray]:
+    """Negated decision values (larger = more isolated) of isolation forests (Liu, Ting, Zhou 2008).
 
-    ``max_iter`` counts optimizer steps over mini-batches of ``batch`` rows.
+    One forest is grown for each (train, test) pair.  Its draws depend on ``seed`` and the pair's
+    key only, so that a pair's scores are the same whichever others are grown beside it.
     """
-    rng = np.random.default_rng(seed)
-    sizes = [train.shape[1], *hidden, train.shape[1]]
-    W, b = [], []
-    for i in range(len(sizes) - 1):
-        bound = math.sqrt(6.0 / (sizes[i] + sizes[i + 1]))
-        W.append(rng.uniform(-bound, bound, (sizes[i], sizes[i + 1])))
-        b.append(rng.uniform(-bound, bound, sizes[i + 1]))
-    params = W + b
-    m = [np.zeros_like(p) for p in params]
-    v = [np.zeros_like(p) for p in params]
-    b1, b2, eps = 0.9, 0.999, 1e-8
-    n = len(train)
-    bs = min(batch, n)
-    L = len(W)
-
-    def forward(X):
-        acts = [X]
-        for i in range(L):
-            z = acts[-1] @ W[i] + b[i]
-            acts.append(np.maximum(z, 0.0) if i < L - 1 else z)
-        return acts
-
-    for step in range(1, max_iter + 1):
-        idx = rng.choice(n, bs, replace=False) if n > bs else np.arange(n)
-        X = train[idx]
-        acts = forward(X)
-        delta = (acts[-1] - X) / len(X)
-        gW, gb = [None] * L, [None] * L
-        for i in range(L - 1, -1, -1):
-            gW[i] = acts[i].T @ delta + alpha * W[i] / len(X)
-            gb[i] = delta.sum(axis=0)
-            if i > 0:
-                delta = (delta @ W[i].T) * (acts[i] > 0)
-        grads = gW + gb
-        for j, (p, g) in enumerate(zip(params, grads)):
-            m[j] = b1 * m[j] + (1 - b1) * g
-            v[j] = b2 * v[j] + (1 - b2) * g * g
-            mh = m[j] / (1 - b1 ** step)
-            vh = v[j] / (1 - b2 ** step)
-            p -= lr * mh / (np.sqrt(vh) + eps)
-    out = forward(test)[-1]
-    return np.mean((out - test) ** 2, axis=1)
-
-
-def isolation_forest_batch(trains: list[np.ndarray], tests: list[np.ndarray], n_trees: int = 200,
-                           sample: int = 256, seed: int = 42) -> list[np.ndarray]:
-    """``isolation_forest_scores`` for several (train, test) pairs, grown together."""
-    rng = np.random.default_rng(seed)
+    rngs = [np.random.default_rng([seed, key]) for key in keys]
     # A feature constant over every training set is never split on: leave it out.
     varying = np.flatnonzero(np.ptp(np.vstack(trains), axis=0) > 0) if trains else np.arange(0)
     if len(varying) == 0:
@@ -167,13 +70,14 @@ def isolation_forest_batch(trains: list[np.ndarray], tests: list[np.ndarray], n_
     parts, tree_ids = [], []
     for b, (tr, psi) in enumerate(zip(trains, psis)):
         for t in range(n_trees):
-            idx = rng.choice(len(tr), psi, replace=False)
+            idx = rngs[b].choice(len(tr), psi, replace=False)
             parts.append(tr[idx])
             tree_ids.append(np.full(psi, b * n_trees + t))
     rows = np.vstack(parts) if parts else np.zeros((0, nf))
     rows_t = np.ascontiguousarray(rows.T)
     tree = np.concatenate(tree_ids)
     total_trees = len(trains) * n_trees
+    draw_keys = np.concatenate([rng.integers(0, 2 ** 63, n_trees, dtype=np.uint64) for rng in rngs])
     width = 2 ** (max_depth + 1)
     feat = np.full((total_trees, width), -1, dtype=np.int64)
     thr = np.zeros((total_trees, width))
@@ -195,11 +99,12 @@ def isolation_forest_batch(trains: list[np.ndarray], tests: list[np.ndarray], n_
         lo = np.minimum.reduceat(vals_t, starts, axis=1).T
         hi = np.maximum.reduceat(vals_t, starts, axis=1).T
         splittable = (hi > lo) & (counts[:, None] > 1) & (depth < depth_cap[gt])[:, None]
-        pick = np.where(splittable, rng.random((len(starts), nf)), -1.0)
+        draw = _draws(draw_keys[gt] ^ (gn.astype(np.uint64) << np.uint64(40)), np.append(varying, -1))
+        pick = np.where(splittable, draw[:, :-1], -1.0)
         f = np.argmax(pick, axis=1)
         can = splittable.any(axis=1)
         ar = np.arange(len(f))
-        t = lo[ar, f] + rng.random(len(f)) * (hi[ar, f] - lo[ar, f])
+        t = lo[ar, f] + draw[:, -1] * (hi[ar, f] - lo[ar, f])
         feat[gt[can], gn[can]] = f[can]
         thr[gt[can], gn[can]] = t[can]
         grp = np.repeat(ar, counts)
@@ -216,14 +121,18 @@ def isolation_forest_batch(trains: list[np.ndarray], tests: list[np.ndarray], n_
     return out
 
 
-def autoencoder_batch(trains: list[np.ndarray], tests: list[np.ndarray], hidden=(16, 8, 16), max_iter: int = 500,
-                      seed: int = 42, batch: int = 200, lr: float = 1e-3, alpha: float = 1e-4) -> list[np.ndarray]:
-    """``autoencoder_scores`` for several (train, test) pairs, trained side by side as one tensor model.
+def autoencoder_batch(trains: list[np.ndarray], tests: list[np.ndarray], keys: list[int], hidden=(16, 8, 16),
+                      max_iter: int = 500, seed: int = 42, batch: int = 200, lr: float = 1e-3,
+                      alpha: float = 1e-4) -> list[np.ndarray]:
+    """Mean squared reconstruction errors of networks trained (Adam, ReLU) to reproduce their input.
+
+    The networks of all (train, test) pairs are trained side by side as one tensor model.  What each
+    draws at random depends on ``seed`` and the pair's key only.
 
     All weights and biases live in one flat buffer (the layer arrays are views into it), so the
     Adam update is a handful of vector operations per step whatever the number of layers.
     """
-    rng = np.random.default_rng(seed)
+    rngs = [np.random.default_rng([seed, key]) for key in keys]
     B = len(trains)
     nf = trains[0].shape[1]
     sizes = [nf, *hidden, nf]
@@ -240,8 +149,9 @@ def autoencoder_batch(trains: list[np.ndarray], tests: list[np.ndarray], hidden=
     W, b, gW, gb = views[:L], views[L:], gviews[:L], gviews[L:]
     for i in range(L):
         bound = math.sqrt(6.0 / (sizes[i] + sizes[i + 1]))
-        W[i][...] = rng.uniform(-bound, bound, W[i].shape)
-        b[i][...] = rng.uniform(-bound, bound, b[i].shape)
+        for j, rng in enumerate(rngs):
+            W[i][j] = rng.uniform(-bound, bound, W[i][j].shape)
+            b[i][j] = rng.uniform(-bound, bound, b[i][j].shape)
     m = np.zeros_like(theta)
     v = np.zeros_like(theta)
     b1, b2, eps = 0.9, 0.999, 1e-8
@@ -263,7 +173,7 @@ def autoencoder_batch(trains: list[np.ndarray], tests: list[np.ndarray], hidden=
 
     # Mini-batches walk a shuffled order of each training set.  The batch that ends a pass is filled
     # up from the next order, and there are enough steps to use every row once at least.
-    perms = [rng.permutation(n) for n in ns]
+    perms = [rng.permutation(n) for rng, n in zip(rngs, ns)]
     pos = np.zeros(B, dtype=int)
     idx = np.zeros((B, bs), dtype=int)
     rows = np.arange(B)[:, None]
@@ -274,7 +184,7 @@ def autoencoder_batch(trains: list[np.ndarray], tests: list[np.ndarray], hidden=
             idx[j, :len(rest)] = rest
             pos[j] += e
             if len(rest) < e:
-                perms[j] = rng.permutation(ns[j])
+                perms[j] = rngs[j].permutation(ns[j])
                 pos[j] = e - len(rest)
                 idx[j, len(rest):e] = perms[j][:pos[j]]
         X = padded[rows, idx]

@@ -86,22 +86,27 @@ def zscore_scores(features: DataFrame, min_rows: int = 30, lookback: int = DAY)
         "z_raw", F.aggregate("z", F.lit(0.0), lambda a, b: a + b) / len(FEATURE_NAMES))
 
 
-def _hour_groups(features: DataFrame, lookback: int = DAY, group_seconds: int = 3600) -> DataFrame:
+def _hour_groups(features: DataFrame, lookback: int = DAY, group_seconds: int = 3600, first: int = 0) -> DataFrame:
     """Feature rows copied to every hour group whose windows may train on them.
 
     A row at time r trains windows in (r, r + lookback], so it joins the groups from its own
     hour to the hour of r + lookback: about 26 copies per row instead of one per window.
+    Groups that end before ``first`` are left out.
     """
     r = _secs()
-    first = F.floor(r / group_seconds)
+    start = F.greatest(F.floor(r / group_seconds), F.lit(first // group_seconds))
     last = F.floor((r + lookback) / group_seconds)
     return features.select("window_start", *K, *[F.col(f).cast("double").alias(f) for f in FEATURE_NAMES],
-                           F.explode(F.sequence(first, last)).alias("group"))
+                           F.explode(F.when(start <= last, F.sequence(start, last))).alias("group"))
 
 
 def model_scores(features: DataFrame, min_rows: int = 30, lookback: int = DAY, trees: int = 200,
-                  hidden=(16, 8, 16), max_iter: int = 500, seed: int = 42, group_seconds: int = 3600) -> DataFrame:
-    """iso_raw and ae_raw of every feature row; one grouped-map call fits one hour of windows."""
+                  hidden=(16, 8, 16), max_iter: int = 500, seed: int = 42, group_seconds: int = 3600,
+                  first: int = 0) -> DataFrame:
+    """iso_raw and ae_raw of every feature row; one grouped-map call fits one hour of windows.
+
+    Rows of windows before ``first`` (epoch seconds) are trained on, but not scored.
+    """
     schema = ("window_start timestamp, project string, cluster string, namespace string, service string, "
               "iso_raw double, ae_raw double")
 
@@ -112,7 +117,7 @@ def model_scores(features: DataFrame, min_rows: int = 30, lookback: int = DAY, t
             else pdf["window_start"].dt.tz_convert(None).astype("int64").to_numpy() // 10**9
         X = pdf[FEATURE_NAMES].to_numpy(dtype=float)
         lo, hi = group * group_seconds, (group + 1) * group_seconds
-        wins = sorted(set(int(s) for s in secs if lo <= s < hi))
+        wins = sorted(set(int(s) for s in secs if max(lo, first) <= s < hi))
         trains, tests, owners = [], [], []
         for w in wins:
             own = secs == w
@@ -122,15 +127,15 @@ def model_scores(features: DataFrame, min_rows: int = 30, lookback: int = DAY, t
             owners.append(np.flatnonzero(own))
         if not wins:
             return pd.DataFrame(columns=["window_start", *K, "iso_raw", "ae_raw"])
-        iso = _iforest_batch(trains, tests, n_trees=trees, seed=seed)
-        ae = _ae_batch(trains, tests, hidden=tuple(hidden), max_iter=max_iter, seed=seed)
+        iso = _iforest_batch(trains, tests, wins, n_trees=trees, seed=seed)
+        ae = _ae_batch(trains, tests, wins, hidden=tuple(hidden), max_iter=max_iter, seed=seed)
         rows = np.concatenate(owners)
         out = pdf.loc[rows, ["window_start", *K]].reset_index(drop=True)
         out["iso_raw"] = np.concatenate(iso)
         out["ae_raw"] = np.concatenate(ae)
         return out
 
-    groups = _hour_groups(features, lookback, group_seconds)
+    groups = _hour_groups(features, lookback, group_seconds, first)
     # Fitting is CPU-heavy while the input is small: give every hour group its own task (range
     # partitioning keeps them balanced) instead of letting adaptive execution coalesce them.
     spark = features.sparkSession
@@ -214,10 +219,10 @@ def size_models(features: DataFrame) -> DataFrame:
 
 
 def detect_anomalies(features: DataFrame, trees: int = 200, hidden=(16, 8, 16), max_iter: int = 500,
-                     seed: int = 42) -> DataFrame:
-    """Every feature row scored by the three-model ensemble, low risk included."""
+                     seed: int = 42, first: int = 0) -> DataFrame:
+    """Every feature row scored by the three-model ensemble, low risk included; ``first`` as in ``model_scores``."""
     z = zscore_scores(features)
-    models = model_scores(features, trees=trees, hidden=hidden, max_iter=max_iter, seed=seed)
+    models = model_scores(features, trees=trees, hidden=hidden, max_iter=max_iter, seed=seed, first=first)
     raw = z.join(models, WK)
     ens = ensemble_scores(raw)
     reasons = explain_anomalies(features, z)

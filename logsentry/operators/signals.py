@@ -3,6 +3,9 @@
 Each detector aggregates non-inventory rows per window and scope (or per pod, method or
 signature), and compares with trailing history through range frames on epoch seconds of
 the window start, so missing windows are handled exactly and no per-window loop runs.
+
+Detectors that look back take ``earlier``: counts of windows whose logs are not among the rows, as
+``lookbacks.count_windows`` gives them.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logsentry.functions.severity import FAILURE_RANK
 from logsentry.operators.enrich import window_start
+from logsentry.operators.lookbacks import of_kind
 from logsentry.schemas import K, SIGNAL_COLUMNS
 
 WK = ["window_start", *K]
@@ -38,7 +42,7 @@ def _secs(c: str = "window_start") -> Column:
     return F.unix_seconds(F.col(c))
 
 
-def new_error_signature(enriched: DataFrame, pod_col: str = "pod") -> DataFrame:
+def new_error_signature(enriched: DataFrame, pod_col: str = "pod", earlier: DataFrame | None = None) -> DataFrame:
     """Failure signatures a scope shows in a window and not in the seven days before it."""
     rows = signal_rows(enriched, pod_col).filter(F.col("failure") & (F.col("error_signature") != ""))
     current = rows.groupBy(*WK, "error_signature").agg(
@@ -48,6 +52,8 @@ def new_error_signature(enriched: DataFrame, pod_col: str = "pod") -> DataFrame:
     seen = (enriched.filter(F.col("error_signature") != "")
             .select(window_start(F.col("timestamp")).alias("window_start"), *K, "error_signature")
             .distinct())
+    if earlier is not None:
+        seen = seen.unionByName(of_kind(earlier, "signature", error_signature="name"))
     prev = Window.partitionBy(*K, "error_signature").orderBy("window_start")
     history = seen.withColumn("prev_window", F.lag("window_start").over(prev))
     df = current.join(history, [*WK, "error_signature"], "left")
@@ -73,10 +79,16 @@ def error_burst(enriched: DataFrame, baselines: DataFrame, pod_col: str = "pod",
 
 def service_behavior_deviation(enriched: DataFrame, baselines: DataFrame, pod_col: str = "pod",
                                volume_floor: int = 50, volume_factor: float = 2.0,
-                               share_floor: int = 20, share_shift: float = 0.20) -> DataFrame:
+                               share_floor: int = 20, share_shift: float = 0.20,
+                               earlier: DataFrame | None = None) -> DataFrame:
     rows = signal_rows(enriched, pod_col)
     counts = [F.count_if(F.col("severity") == lv).alias(f"c_{lv}") for lv in DISTRIBUTION_LEVELS]
     cur = rows.groupBy(*WK).agg(F.count(F.lit(1)).alias("log_volume_current"), *counts)
+    if earlier is not None:
+        before = of_kind(earlier, "level", level="name", n="n").groupBy(*WK).agg(
+            F.lit(0).alias("log_volume_current"),
+            *[F.sum(F.when(F.col("level") == lv, F.col("n")).otherwise(0)).alias(f"c_{lv}") for lv in DISTRIBUTION_LEVELS])
+        cur = cur.unionByName(before)
     hour = Window.partitionBy(*K).orderBy(_secs()).rangeBetween(-3600, -1)
     for lv in DISTRIBUTION_LEVELS:
         cur = cur.withColumn(f"b_{lv}", F.coalesce(F.sum(f"c_{lv}").over(hour), F.lit(0)).cast("bigint"))
@@ -101,7 +113,8 @@ def service_behavior_deviation(enriched: DataFrame, baselines: DataFrame, pod_co
 
 
 def repeated_failure_no_success(enriched: DataFrame, pod_col: str = "pod", min_failures: int = 3,
-                                quiet_seconds: int = 1800, lookback_seconds: int = 86400) -> DataFrame:
+                                quiet_seconds: int = 1800, lookback_seconds: int = 86400,
+                                earlier: DataFrame | None = None) -> DataFrame:
     """Workflows failing repeatedly with one signature and no success for ``quiet_seconds``.
 
     The last success is an as-of lookup: per (scope, method), the latest success time of the
@@ -114,6 +127,8 @@ def repeated_failure_no_success(enriched: DataFrame, pod_col: str = "pod", min_f
              .filter(F.col("failure_count") >= min_failures))
     succ = (rows.filter(F.col("is_success") == 1).groupBy(*WK, "method")
             .agg(F.max("timestamp").alias("succ_ts")))
+    if earlier is not None:
+        succ = succ.unionByName(of_kind(earlier, "success", method="name", succ_ts="last"))
     keys = fails.select(*WK, "method").distinct()
     both = keys.join(succ, [*WK, "method"], "full")
     frame = Window.partitionBy(*K, "method").orderBy(_secs()).rangeBetween(-lookback_seconds, 0)
@@ -146,9 +161,11 @@ def cross_pod_error_correlation(enriched: DataFrame, pod_col: str = "pod", min_p
 
 
 def log_volume_spike(enriched: DataFrame, pod_col: str = "pod", min_logs: int = 50,
-                     min_multiplier: float = 3.0) -> DataFrame:
+                     min_multiplier: float = 3.0, earlier: DataFrame | None = None) -> DataFrame:
     rows = signal_rows(enriched, pod_col).filter(F.col("pod") != "")
     cur = rows.groupBy(*WK, "pod").agg(F.count(F.lit(1)).alias("log_count_current_window"))
+    if earlier is not None:
+        cur = cur.unionByName(of_kind(earlier, "pod", pod="name", log_count_current_window="n"))
     hour = Window.partitionBy(*K, "pod").orderBy(_secs()).rangeBetween(-3600, -1)
     df = cur.withColumn("log_count_baseline_avg",
                         (F.coalesce(F.sum("log_count_current_window").over(hour), F.lit(0)) / 12.0).cast("double"))
@@ -184,16 +201,20 @@ def _as_signal(df: DataFrame, signal_type: str, subject: Column, pod: Column, fi
         data.alias("data"))
 
 
-def detect_anomaly_signals(enriched: DataFrame, features: DataFrame, pod_col: str = "pod") -> DataFrame:
-    """All seven detectors in one table with a JSON ``data`` column."""
+def detect_anomaly_signals(enriched: DataFrame, features: DataFrame, pod_col: str = "pod",
+                           earlier: DataFrame | None = None) -> DataFrame:
+    """All seven detectors in one table with a JSON ``data`` column.
+
+    With ``earlier`` counts, signals of their windows may come out, too; they lack what lies before.
+    """
     from logsentry.operators.features import service_baselines
     base = service_baselines(features)
-    g1 = new_error_signature(enriched, pod_col)
+    g1 = new_error_signature(enriched, pod_col, earlier)
     g2 = error_burst(enriched, base, pod_col)
-    g3 = service_behavior_deviation(enriched, base, pod_col)
-    g4 = repeated_failure_no_success(enriched, pod_col)
+    g3 = service_behavior_deviation(enriched, base, pod_col, earlier=earlier)
+    g4 = repeated_failure_no_success(enriched, pod_col, earlier=earlier)
     g5 = cross_pod_error_correlation(enriched, pod_col)
-    g6 = log_volume_spike(enriched, pod_col)
+    g6 = log_volume_spike(enriched, pod_col, earlier=earlier)
     g7 = pod_specific_anomaly(enriched, pod_col)
     e = F.lit("")
     parts = [

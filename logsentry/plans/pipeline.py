@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,70 +16,95 @@ from logsentry.operators import incidents as L
 from logsentry.operators import rules as R
 from logsentry.operators import scoring as SC
 from logsentry.operators import signals as G
+from logsentry.operators.lookbacks import WINDOW_COUNTS, count_windows
 from logsentry.operators.normalize import normalize
-from logsentry.plans.stages import materialize
+from logsentry.plans.stages import expression_codegen, materialize
+from logsentry.schemas import ALERT_COLUMNS, K
 from logsentry.sources.lookups import Lookups
-from logsentry.sources.tables import write_partitioned
+from logsentry.sources.tables import WINDOW, read_windows, to_utc, write_windows
+
+
+STAGES = ("normalized_logs", "enriched_logs", "features", "anomalies", "anomaly_signals", "rule_matches", "alerts")
+SINCE = "since"  # a row of window counts that says from when on the windows before it have been counted
 
 
 def run_window_cycle(raw: DataFrame, lookups: Lookups, rules: list, stored_anomalies: DataFrame,
                      stored_alerts: DataFrame, out_dir: str, start=None, end=None,
                      history_days: int = 7) -> DataFrame:
-    """Every stage for the windows in [start, end), reading ``history_days`` before for lookbacks.
+    """Every stage for the five-minute windows in [start, end); returns one row per stage with its row count.
 
-    Writes normalized, enriched, features, anomalies, anomaly_signals, rule_matches and the
-    alert outbox under ``out_dir`` (partitions by date and window, replaced on rerun) and returns one row per
-    stage with its row count.  Summaries are a side branch: they read anomalies and never
-    block alerts.
+    Writes the tables of ``STAGES`` and ``window_counts`` under ``out_dir``, to be read with
+    ``read_windows``.  A run replaces all rows of its windows, also by nothing.  Stages that look back
+    read the features, counts and alerts that earlier runs have stored, so a run costs as much as its
+    own logs.  Only if no run has stored the window before ``start``, the logs of ``history_days``
+    before it are counted first.
+
+    When late logs come in, run their windows again, and then those whose lookbacks reach them.
+    Without ``start`` and ``end``, all windows that have logs are run.  Summaries are a side branch:
+    they read anomalies and never block alerts.
     """
     spark = raw.sparkSession
-    ts = F.col("timestamp")
-    if start is not None:
-        raw = raw.filter(ts >= F.lit(start).cast("timestamp") - F.expr(f"INTERVAL {history_days} DAYS"))
-    if end is not None:
-        raw = raw.filter(ts < F.lit(end).cast("timestamp"))
-
-    def in_range(df: DataFrame, col: str, delay: str = "0 minutes") -> DataFrame:
-        c = F.col(col) - F.expr(f"INTERVAL {delay}")
-        if start is not None:
-            df = df.filter(c >= F.lit(start).cast("timestamp"))
-        if end is not None:
-            df = df.filter(c < F.lit(end).cast("timestamp"))
-        return df
-
-    def save(df: DataFrame, name: str, time_col: str, delay: str = "0 minutes") -> DataFrame:
-        # One partition per window: a run replaces the windows that it computes and no others.
-        path = os.path.join(out_dir, name)
-        window = F.date_format(F.window(time_col, "5 minutes")["start"], "'w'HHmm")
-        write_partitioned(df.withColumn("event_date", F.to_date(F.col(time_col))).withColumn("event_window", window),
-                          path, "parquet", "event_date", "event_window")
-        # With the schema given, a table that has no rows yet can be read, too.
-        return in_range(spark.read.schema(df.schema).parquet(path).select(*df.columns), time_col, delay)
-
-    norm = save(in_range(normalize(raw), "timestamp"), "normalized_logs", "timestamp")
-    enr_all = materialize(E.enrich(normalize(raw), lookups), "cycle-enriched", "timestamp")
-    enr = save(in_range(enr_all, "timestamp"), "enriched_logs", "timestamp")
-    feats_all = materialize(FT.build_window_features(enr_all), "cycle-features", "window_start")
-    feats = save(in_range(feats_all, "window_start"), "features", "window_start")
-    anoms = save(in_range(SC.detect_anomalies(feats_all), "window"), "anomalies", "window")
-    sigs = save(in_range(G.detect_anomaly_signals(enr_all, feats_all), "window_start"), "anomaly_signals",
-                "window_start")
-    matches = save(in_range(R.apply_rules(feats_all, enr_all, rules), "window"), "rule_matches", "window")
-    contexts = L.incident_context(anoms, matches, enr)
-    summaries = L.summarize_incidents(contexts)
+    if start is None or end is None:
+        window = F.unix_millis(E.window_start(F.col("timestamp")))
+        low, high = raw.agg(F.min(window), F.max(window) + 300_000).first()
+        start, end = start if start is not None else low or 0, end if end is not None else high or 300_000
+        history_days = 0 if start == low else history_days
+    start, end = to_utc(start), to_utc(end)
+
+    def between(a, b) -> DataFrame:
+        return raw.filter((F.col("timestamp") >= F.lit(a)) & (F.col("timestamp") < F.lit(b)))
+
+    def path(name: str) -> str:
+        return f"{out_dir}/{name}"
+
+    def save(df: DataFrame, name: str, time_col: str, delay: dt.timedelta = dt.timedelta(0), first=start) -> DataFrame:
+        until = end if first == start else start
+        write_windows(df, path(name), time_col, first, until, delay)
+        return read_windows(spark, path(name), df.schema, time_col, first, until, delay)
+
+    def before(name: str, schema, time_col: str, lookback: dt.timedelta, delay: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+        return read_windows(spark, path(name), schema, time_col, start - lookback, start, delay)
+
+    counted = before("window_counts", WINDOW_COUNTS, "window_start", WINDOW).filter(F.col("kind") == SINCE).first()
+    since = counted["last"] if counted else start - dt.timedelta(days=history_days)
+    if not counted and history_days:
+        older = materialize(normalize(between(since, start)), "cycle-history", whole_stage=False)
+        older = materialize(E.enrich(older, lookups), "cycle-history-enriched")
+        save(count_windows(older), "window_counts", "window_start", first=since)
+        save(FT.build_window_features(older), "features", "window_start", first=since)
+
+    with expression_codegen(spark):
+        norm = save(normalize(between(start, end)), "normalized_logs", "timestamp")
+    windows = F.explode(F.sequence(F.lit(start), F.lit(end - WINDOW), F.lit(WINDOW)))
+    marks = spark.range(1).select(windows.alias("window_start"), *[F.lit("").alias(c) for c in K], F.lit(SINCE).alias("kind"),
+                                  F.lit("").alias("name"), F.lit(0).cast("long").alias("n"), F.lit(since).alias("last"))
+    save(count_windows(norm).unionByName(marks), "window_counts", "window_start")
+
+    counts = before("window_counts", WINDOW_COUNTS, "window_start", dt.timedelta(days=7))
+    hour = F.col("window_start") >= F.lit(start - dt.timedelta(hours=1))
+    rates = counts.filter(hour & F.col("kind").isin("logs", "errors")).groupBy("window_start", *K).agg(
+        *[F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0)).alias(f"{name}_logs")
+          for kind, name in (("logs", "total"), ("errors", "error"))])
+    enr = save(E.enrich(norm, lookups, rates), "enriched_logs", "timestamp")
+    feats = save(FT.build_window_features(enr), "features", "window_start")
+    recent = before("features", feats.schema, "window_start", dt.timedelta(days=1)).unionByName(feats)
+    anoms = save(SC.detect_anomalies(recent, first=int(start.timestamp())), "anomalies", "window")
+    sigs = save(G.detect_anomaly_signals(enr, recent, earlier=counts), "anomaly_signals", "window_start")
+    matches = save(R.apply_rules(feats, enr, rules), "rule_matches", "window")
+    summaries = L.summarize_incidents(L.incident_context(anoms, matches, enr))
+
     # Stored rows of a window and service that this run has scored anew don't count again.
-    earlier = in_range(stored_anomalies, "window").join(
-        anoms.select("window", "project", "cluster", "namespace", "service", "model").distinct(),
-        ["window", "project", "cluster", "namespace", "service", "model"], "left_anti")
-    digests = A.alert_digests(anoms.unionByName(earlier), matches)
-    outbox = save(A.raise_window_alerts(digests, stored_alerts), "alerts", "created_at", "5 minutes")
-    stages = [("normalized_logs", norm), ("enriched_logs", enr), ("features", feats), ("anomalies", anoms),
-              ("anomaly_signals", sigs), ("rule_matches", matches), ("summaries", summaries), ("alerts", outbox)]
-    out = None
-    for name, df in stages:
-        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+    scored = ["window", "project", "cluster", "namespace", "service", "model"]
+    in_range = (F.col("window") >= F.lit(start)) & (F.col("window") < F.lit(end))
+    earlier = stored_anomalies.filter(in_range).join(anoms.select(*scored).distinct(), scored, "left_anti")
+    digests = materialize(A.alert_digests(anoms.unionByName(earlier), matches), "cycle-digests")
+    # An alert is raised at the end of its window.
+    sent = stored_alerts.select(*ALERT_COLUMNS).unionByName(
+        before("alerts", stored_alerts.select(*ALERT_COLUMNS).schema, "created_at", dt.timedelta(hours=1), WINDOW))
+    outbox = save(A.raise_window_alerts(digests, sent), "alerts", "created_at", WINDOW)
+    stages = [*zip(STAGES, (norm, enr, feats, anoms, sigs, matches, outbox)), ("summaries", summaries)]
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows") for name, df in stages])
 
 
 def soc_dashboard(enriched: DataFrame, anomalies: DataFrame, start=None, end=None, service=None,

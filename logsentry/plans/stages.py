@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import threading
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,26 +27,34 @@ def _key(spark: SparkSession, data_dir: str, name: str, params: tuple) -> tuple:
             name, params)
 
 
+@contextmanager
+def expression_codegen(spark: SparkSession):
+    """Compiles each expression on its own while the block runs.
+
+    Very wide projections (the normalization) exceed the JVM's method size when fused into one
+    generated function; compiled by expression, they split into methods instead.
+    """
+    key = "spark.sql.codegen.wholeStage"
+    previous = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def materialize(df: DataFrame, name: str, time_col: str | None = None, whole_stage: bool = True) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    ``whole_stage=False`` compiles each expression on its own for this write: very wide
-    projections (the normalization) exceed the JVM's method size when fused into one
-    generated function, and per-expression code splits into methods instead.
+    ``whole_stage=False`` writes it under ``expression_codegen``.
     """
     spark = df.sparkSession
     path = scratch_path(spark, f"stage-{name}")
     out = df
     if time_col is not None:
         out = out.repartitionByRange(time_col).sortWithinPartitions(time_col)
-    key = "spark.sql.codegen.wholeStage"
-    previous = spark.conf.get(key, "true")
-    if not whole_stage:
-        spark.conf.set(key, "false")
-    try:
+    with nullcontext() if whole_stage else expression_codegen(spark):
         out.write.mode("overwrite").parquet(path)
-    finally:
-        spark.conf.set(key, previous)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from logsentry.schemas import INPUT_SCHEMAS, NORMALIZED_COLUMNS, RETENTION
 from logsentry.session import configure
@@ -68,6 +71,64 @@ def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", date_col:
         writer.parquet(path)
 
 
+WINDOW = dt.timedelta(minutes=5)
+WRITTEN_BY = "written_by"  # a column with the id of the write that a window's rows come from
+
+
+def write_windows(df: DataFrame, path: str, time_col: str, first: dt.datetime, end: dt.datetime,
+                  delay: dt.timedelta = dt.timedelta(0)) -> None:
+    """Makes the rows of ``df`` the whole contents of the five-minute windows in [first, end).
+
+    A row belongs to the window that holds its ``time_col`` less ``delay``.  Each window is a
+    partition below its date.  A window that had rows before and has none now gets one row of
+    nulls in their place, which ``read_windows`` leaves out.
+    """
+    spark = df.sparkSession
+    at = F.col(time_col) - F.lit(delay)
+    rows = df.filter((at >= F.lit(first)) & (at < F.lit(end))).withColumns({
+        "event_date": F.to_date(at), "event_window": F.date_format(F.window(at, "5 minutes")["start"], "'w'HHmm")})
+    run = uuid.uuid4().hex
+    # Rebalancing gathers small windows into few files and splits large ones.
+    write_partitioned(rows.withColumn(WRITTEN_BY, F.lit(run)).hint("rebalance", "event_date", "event_window"),
+                      path, "parquet", "event_date", "event_window")
+    stored = _stored_dates(spark, path, df.schema, first, end)
+    if stored is not None:
+        # What another run has written to these windows was not replaced, as they have no rows now.
+        low, high = (x.strftime("%Y-%m-%d w%H%M") for x in (first, end))
+        place = F.concat_ws(" ", "event_date", "event_window")
+        stale = stored.filter((place >= low) & (place < high) & (F.col(WRITTEN_BY) != run)).select("event_date", "event_window").distinct()
+        nothing = stale.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema], F.lit(run).alias(WRITTEN_BY),
+                               "event_date", "event_window")
+        # At most one row a window comes here, as the write must not replace files that it still reads.
+        gone = nothing.collect()
+        if gone:
+            write_partitioned(spark.createDataFrame(gone, nothing.schema), path, "parquet", "event_date", "event_window")
+
+
+def _stored_dates(spark: SparkSession, path: str, schema, first: dt.datetime, end: dt.datetime) -> DataFrame | None:
+    """The stored partitions of all dates from ``first`` to ``end``; other dates are not even listed."""
+    days = (end.date() - first.date()).days + 1
+    dates = ",".join(str(first.date() + dt.timedelta(days=i)) for i in range(days))
+    try:
+        return spark.read.schema(StructType([*schema, StructField(WRITTEN_BY, StringType())])).option("basePath", path).parquet(f"{path}/event_date={{{dates}}}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_windows(spark: SparkSession, path: str, schema, time_col: str, first: dt.datetime, end: dt.datetime,
+                 delay: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+    """What ``write_windows`` has stored for the windows in [first, end), with the given columns."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    rows = _stored_dates(spark, path, schema, first, end)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    at = F.col(time_col)
+    return rows.select(*schema.names).filter((at >= F.lit(first + delay)) & (at < F.lit(end + delay)))
+
+
 def stored_logs_for_write(raw: DataFrame) -> DataFrame:
     """Raw rows as stored: whole-second UTC timestamps, payloads always JSON objects."""
     payload = F.col("payload")
@@ -148,7 +209,8 @@ def scan_range(enriched: DataFrame, start=None, end=None, service: str | None =
     return enriched.filter(cond)
 
 
-def _to_ts(x):
+def to_utc(x) -> dt.datetime | None:
+    """A time given as epoch milliseconds, ISO 8601 text or datetime; without a zone it is UTC."""
     if x is None:
         return None
     if isinstance(x, dt.datetime):
@@ -160,9 +222,9 @@ def _to_ts(x):
 
 
 def resolve_range(start=None, end=None, as_of=None, hours: int = 6):
-    lo, hi = _to_ts(start), _to_ts(end)
+    lo, hi = to_utc(start), to_utc(end)
     if lo is None and hi is None and as_of is not None:
-        hi = _to_ts(as_of)
+        hi = to_utc(as_of)
         lo = hi - dt.timedelta(hours=hours)
     return lo, hi
 
