@@ -88,11 +88,16 @@ def write_windows(df: DataFrame, path: str, time_col: str, first: dt.datetime, e
     rows = df.filter((at >= F.lit(first)) & (at < F.lit(end))).withColumns({
         "event_date": F.to_date(at), "event_window": F.date_format(F.window(at, "5 minutes")["start"], "'w'HHmm")})
     run = uuid.uuid4().hex
-    # Rebalancing gathers small windows into few files and splits large ones.
-    write_partitioned(rows.withColumn(WRITTEN_BY, F.lit(run)).hint("rebalance", "event_date", "event_window"),
-                      path, "parquet", "event_date", "event_window")
-    stored = _stored_dates(spark, path, df.schema, first, end)
-    if stored is not None:
+    rows = rows.withColumn(WRITTEN_BY, F.lit(run))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if (end - first) / WINDOW >= tasks:
+        rows = rows.repartition(tasks, "event_date", "event_window")
+    else:  # gathers few rows into one file, and splits windows that are large
+        rows = rows.hint("rebalance", "event_date", "event_window")
+    new = _stored_dates(spark, path, df.schema, first, end) is None
+    write_partitioned(rows, path, "parquet", "event_date", "event_window")
+    if not new:
+        stored = _stored_dates(spark, path, df.schema, first, end)
         # What another run has written to these windows was not replaced, as they have no rows now.
         low, high = (x.strftime("%Y-%m-%d w%H%M") for x in (first, end))
         place = F.concat_ws(" ", "event_date", "event_window")
