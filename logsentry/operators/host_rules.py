@@ -38,33 +38,33 @@ class PatternRule:
 
 # The stateless host rules: rule id, name, severity and their pattern clauses.
 PATTERN_RULES = (
-    PatternRule("os.root_login_detected", "Direct Root Login Attempt", "critical",
+    PatternRule("os.root_login_detected", "Login as root", "critical",
                 any_of=("root", "uid=0"), program_any=("sshd", "login", "su", "sudo")),
-    PatternRule("os.privilege_escalation_attempt", "Privilege Escalation Attempt", "critical",
+    PatternRule("os.privilege_escalation_attempt", "Attempt to gain higher rights", "critical",
                 any_of=("setuid", "setgid", "/etc/passwd", "/etc/shadow", "chmod 4755", "SUID")),
-    PatternRule("os.reverse_shell_attempt", "Reverse Shell Connection Attempt", "critical",
+    PatternRule("os.reverse_shell_attempt", "Shell opened towards another host", "critical",
                 any_of=("/bin/bash -i", "nc -e /bin/sh", "/dev/tcp/", "bash -c", "python -c")),
-    PatternRule("os.sensitive_file_access", "Sensitive File Access Attempt", "high",
+    PatternRule("os.sensitive_file_access", "Access to password or key files", "high",
                 any_of=("/etc/shadow", "/etc/passwd", "~/.ssh/id_rsa", "/root/.ssh/", "authorized_keys",
                         ".aws/credentials", ".kube/config")),
-    PatternRule("os.file_permission_change", "Critical File Permission Change", "high",
+    PatternRule("os.file_permission_change", "System file rights or owner changed", "high",
                 any_of=("chmod", "chown", "setfacl"), path_any=("/etc/", "/bin/", "/sbin/", "/usr/bin/")),
-    PatternRule("os.suspicious_process_execution", "Suspicious Process Execution", "high",
+    PatternRule("os.suspicious_process_execution", "Scanner or downloaded script started", "high",
                 any_of=("curl | bash", "wget | sh", "base64 -d", "nmap", "masscan", "metasploit"),
                 regex_any=(r"/tmp/.*\.sh",)),
-    PatternRule("os.crypto_miner_detected", "Cryptocurrency Miner Detected", "critical",
+    PatternRule("os.crypto_miner_detected", "Coin miner at work", "critical",
                 any_of=("xmrig", "minerd", "cpuminer", "stratum+tcp", "cryptonight", "monero")),
-    PatternRule("os.container_escape_attempt", "Container Escape Attempt", "critical",
+    PatternRule("os.container_escape_attempt", "Container reaches for its host", "critical",
                 any_of=("/proc/self/exe", "docker.sock", "/var/run/docker.sock", "runc", "cgroups release_agent")),
-    PatternRule("os.cron_job_modification", "Cron Job Modification Detected", "high",
+    PatternRule("os.cron_job_modification", "Scheduled job changed", "high",
                 any_of=("crontab", "/etc/cron"), severity_in=("INFO", "WARNING")),
-    PatternRule("os.ssh_key_added", "SSH Key Added to authorized_keys", "high",
+    PatternRule("os.ssh_key_added", "New key for remote login", "high",
                 any_of=("authorized_keys", "ssh-rsa", "ssh-ed25519"), operation_any=("write", "append", "modify")),
-    PatternRule("os.systemd_service_created", "New Systemd Service Created", "medium",
+    PatternRule("os.systemd_service_created", "New system service", "medium",
                 any_of=("systemctl", "systemd", ".service"), operation_any=("enable", "start", "create")),
-    PatternRule("os.unusual_login_time", "Login at Unusual Time", "medium",
+    PatternRule("os.unusual_login_time", "Login outside office hours", "medium",
                 any_of=("login", "session opened"), off_hours=(9, 18)),
-    PatternRule("os.geolocation_anomaly", "Login from Unusual Geographic Location", "high",
+    PatternRule("os.geolocation_anomaly", "Login from an unexpected country", "high",
                 any_of=("login", "authentication"), country_not_in=("US", "IN", "GB")),
 )
 
