@@ -42,14 +42,43 @@ def _five_min(c: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(c) / 300) * 300)
 
 
-def security_timeline(enriched: DataFrame, **rng) -> DataFrame:
-    df = _non_inv(scan_range(enriched, **rng))
-    return df.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
-        F.count_if(F.col("severity").isin(*SEVERE)).alias("critical_events"),
-        F.count_if(F.col("severity") == "WARNING").alias("warnings"),
-        F.count_if(has_any(F.col("message"), ["login", "auth"])).alias("failed_logins"),
-        F.count_if(has_any(F.col("message"), ["iam"]) | has_any(F.col("method"), ["iam"])).alias("iam_changes"),
-    ).orderBy("hour")
+def panel_counts(enriched: DataFrame) -> DataFrame:
+    """The log rows of each five minutes, counted by service, namespace and address for all panels that only count.
+
+    These panels take either this table, stored once, or the log rows.  From the table, their time
+    range must start and end at full five minutes.  ``events`` and the counts below it leave out
+    inventory rows.
+    """
+    method, message, severity, status = (F.col(c) for c in ("method", "message", "severity", "status_code"))
+    event, severe = method != INVENTORY_METHOD, severity.isin(*SEVERE)
+    login, iam_method = has_any(message, ["login", "auth"]), has_any(method, ["iam"])
+    threat = severity.isin("ERROR", "CRITICAL", "WARNING") | (status >= 400)
+    counts = {
+        "attacks": severe | (status >= 400), "threats": threat, "severe_threats": severe,
+        "accepted": (status > 0) & (status < 400), "answered": (status >= 200) & (status <= 299), "blocked": status >= 400,
+        "events": event, "severe": event & severe, "errors": event & (severity == "ERROR"),
+        "warnings": event & (severity == "WARNING"), "info": event & (severity == "INFO"), "logins": event & login,
+        "iam_mentions": event & (has_any(message, ["iam"]) | iam_method),
+        "iam_calls": event & (iam_method | has_any(F.col("service"), ["iam"]))}
+    return enriched.groupBy(_five_min(F.col("timestamp")).alias("timestamp"), "service", "namespace", "ip", "geo_country").agg(
+        *[F.count_if(condition).alias(name) for name, condition in counts.items()],
+        F.max(F.when(threat & (F.col("severity_num") > 0), F.col("severity_num"))).alias("worst_threat"))
+
+
+def _counts(logs: DataFrame, **rng) -> DataFrame:
+    """The panel counts in a range, from the stored table or from log rows."""
+    rows = scan_range(logs, **rng)
+    return rows if "threats" in rows.columns else panel_counts(rows)
+
+
+def _total(name: str) -> Column:
+    return F.coalesce(F.sum(name), F.lit(0))
+
+
+def security_timeline(logs: DataFrame, **rng) -> DataFrame:
+    return _counts(logs, **rng).filter("events > 0").groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.sum("severe").alias("critical_events"), F.sum("warnings").alias("warnings"), F.sum("logins").alias("failed_logins"),
+        F.sum("iam_mentions").alias("iam_changes")).orderBy("hour")
 
 
 def threat_distribution(anomalies: DataFrame, **rng) -> DataFrame:
@@ -60,16 +89,11 @@ def threat_distribution(anomalies: DataFrame, **rng) -> DataFrame:
                                                              .alias("count"), "o").orderBy("o").drop("o"))
 
 
-def top_attack_sources(enriched: DataFrame, k: int = 20, **rng) -> DataFrame:
-    df = scan_range(enriched, **rng).filter(
-        ~F.col("ip").isin(*LOOPBACK)
-        & (F.col("severity").isin("ERROR", "CRITICAL", "WARNING") | (F.col("status_code") >= 400)))
+def top_attack_sources(logs: DataFrame, k: int = 20, **rng) -> DataFrame:
+    df = _counts(logs, **rng).filter(~F.col("ip").isin(*LOOPBACK) & (F.col("threats") > 0))
     g = df.groupBy("ip", "geo_country").agg(
-        F.countDistinct("service").alias("services_targeted"),
-        F.count_if(F.col("severity").isin(*SEVERE)).alias("attack_count"),
-        F.coalesce(F.max(F.when(F.col("severity_num") > 0, F.col("severity_num"))), F.lit(0)).cast("int")
-        .alias("max_severity"),
-    ).filter(F.col("attack_count") >= 3)
+        F.countDistinct("service").alias("services_targeted"), F.sum("severe_threats").alias("attack_count"),
+        F.coalesce(F.max("worst_threat"), F.lit(0)).cast("int").alias("max_severity")).filter(F.col("attack_count") >= 3)
     order = [F.col("attack_count").desc(), F.col("max_severity").desc(), F.col("ip").asc(), F.col("geo_country").asc()]
     top = _topk(g, order, k)
     label = F.when(F.col("attack_count") > 50, "critical").when(F.col("attack_count") > 20, "high").otherwise("medium")
@@ -210,18 +234,15 @@ def recent_iam_changes(enriched: DataFrame, k: int = 20, **rng) -> DataFrame:
                                       F.col("method").alias("action"), "resource", "service").orderBy("rank")
 
 
-def traffic_stats(enriched: DataFrame, **rng) -> DataFrame:
-    df = scan_range(enriched, **rng).filter(F.col("status_code") > 0)
-    s = F.col("status_code")
-    return df.agg(F.count_if(s < 400).alias("inbound"), F.count_if((s >= 200) & (s <= 299)).alias("outbound"),
-                  F.count_if(s >= 400).alias("blocked"))
+def traffic_stats(logs: DataFrame, **rng) -> DataFrame:
+    return _counts(logs, **rng).agg(_total("accepted").alias("inbound"), _total("answered").alias("outbound"),
+                                    _total("blocked").alias("blocked"))
 
 
-def attack_heatmap(enriched: DataFrame, **rng) -> DataFrame:
-    df = scan_range(enriched, **rng).filter(F.col("severity").isin(*SEVERE) | (F.col("status_code") >= 400))
-    cells = df.groupBy((F.weekday("timestamp") + 1).alias("iso_weekday"), F.hour("timestamp").alias("hour")).agg(
-        F.count(F.lit(1)).alias("attack_count"))
-    spark = enriched.sparkSession
+def attack_heatmap(logs: DataFrame, **rng) -> DataFrame:
+    cells = _counts(logs, **rng).groupBy((F.weekday("timestamp") + 1).alias("iso_weekday"), F.hour("timestamp").alias("hour")).agg(
+        F.sum("attacks").alias("attack_count"))
+    spark = logs.sparkSession
     grid = spark.createDataFrame([(d + 1, DAY_LABELS[d], h) for d in range(7) for h in range(24)],
                                  "iso_weekday int, day_label string, hour int")
     g = grid.join(cells, ["iso_weekday", "hour"], "left").withColumn(
@@ -232,24 +253,18 @@ def attack_heatmap(enriched: DataFrame, **rng) -> DataFrame:
             .select("iso_weekday", "day_label", "hour", "attack_count", "max_value").orderBy("iso_weekday", "hour"))
 
 
-def kpi_stats(enriched: DataFrame, approximate: bool = False, **rng) -> DataFrame:
-    df = _non_inv(scan_range(enriched, **rng))
-    distinct = (F.approx_count_distinct("ip", 0.005) if approximate else F.countDistinct("ip"))
-    k = df.agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_if(F.col("severity").isin(*SEVERE)).alias("critical_threats"),
-        F.count_if(has_any(F.col("message"), ["login", "auth"])).alias("login_mentions"),
-        F.count_if(has_any(F.col("method"), ["iam"]) | has_any(F.col("service"), ["iam"])).alias("iam_changes"),
-        distinct.alias("unique_sources"),
-    )
-    if approximate:
-        # Exact below 1000 distinct values: fall back to the exact count when the estimate is small.
-        exact_small = df.select("ip").distinct().limit(1000).agg(F.count(F.lit(1)).alias("_small"))
-        one = F.lit(1).alias("_one")
-        k = k.select("*", one).join(exact_small.select("*", one), "_one").select(
-            "total_events", "critical_threats", "login_mentions", "iam_changes",
-            F.when(F.col("_small") < 1000, F.col("_small")).otherwise(F.col("unique_sources")).alias("unique_sources"))
-    sources = top_attack_sources(enriched, **rng).agg(F.count(F.lit(1)).cast("int").alias("attack_sources"))
+def kpi_stats(logs: DataFrame, approximate: bool = False, **rng) -> DataFrame:
+    """Headline counts; ``approximate`` estimates the distinct addresses by a theta sketch.
+
+    The sketch counts exactly up to 2 to the 15th addresses.  Its standard error beyond is 0.6%.
+    """
+    counts = _counts(logs, **rng)
+    # A sketch leaves out empty texts, but the empty address counts.
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), F.col("ip")), 15))
+    k = counts.filter("events > 0").agg(
+        _total("events").alias("total_events"), _total("severe").alias("critical_threats"), _total("logins").alias("login_mentions"),
+        _total("iam_calls").alias("iam_changes"), (sketch if approximate else F.countDistinct("ip")).alias("unique_sources"))
+    sources = top_attack_sources(counts).agg(F.count(F.lit(1)).cast("int").alias("attack_sources"))
     one = F.lit(1).alias("_one")
     pct = F.round(F.lit(100.0) * F.col("critical_threats") / F.greatest(F.col("total_events"), F.lit(1)), 1)
     return (k.select("*", one).join(sources.select("*", one), "_one")
@@ -396,12 +411,9 @@ def stage_counts(raw: DataFrame, anomalies: DataFrame, matches: DataFrame, signa
                       "raw_logs", "anomalies", "rule_matches", "anomaly_signals")
 
 
-def log_volume_5m(enriched: DataFrame, start=None, end=None) -> DataFrame:
-    df = _non_inv(scan_range(enriched, start=start, end=end))
-    s = F.col("severity")
-    return df.groupBy(_five_min(F.col("timestamp")).alias("time")).agg(
-        F.count(F.lit(1)).alias("total_logs"), F.count_if(s == "ERROR").alias("errors"),
-        F.count_if(s == "WARNING").alias("warnings"), F.count_if(s == "INFO").alias("info")).orderBy("time")
+def log_volume_5m(logs: DataFrame, start=None, end=None) -> DataFrame:
+    return _counts(logs, start=start, end=end).filter("events > 0").groupBy(F.col("timestamp").alias("time")).agg(
+        F.sum("events").alias("total_logs"), *[F.sum(c).alias(c) for c in ("errors", "warnings", "info")]).orderBy("time")
 
 
 def detections_timeline(anomalies: DataFrame, signals: DataFrame, start=None, end=None) -> DataFrame:
@@ -425,10 +437,9 @@ def live_logs(enriched: DataFrame, k: int = 100, start=None, end=None) -> DataFr
         F.left(F.col("message"), F.lit(120)).alias("message")).orderBy("rank")
 
 
-def top_services(enriched: DataFrame, k: int = 10, start=None, end=None) -> DataFrame:
-    df = _non_inv(scan_range(enriched, start=start, end=end)).filter(F.col("service") != "")
-    g = df.groupBy("service", "namespace").agg(F.count(F.lit(1)).alias("total_logs"),
-                                               F.count_if(F.col("severity") == "ERROR").alias("errors"))
+def top_services(logs: DataFrame, k: int = 10, start=None, end=None) -> DataFrame:
+    df = _counts(logs, start=start, end=end).filter((F.col("events") > 0) & (F.col("service") != ""))
+    g = df.groupBy("service", "namespace").agg(F.sum("events").alias("total_logs"), F.sum("errors").alias("errors"))
     g = g.withColumn("error_pct", F.round(F.lit(100.0) * F.col("errors") / F.col("total_logs"), 2).cast("double"))
     order = [F.col("total_logs").desc(), F.col("service"), F.col("namespace")]
     return _topk(g, order, k).select("rank", "service", "namespace", "total_logs", "errors", "error_pct").orderBy("rank")

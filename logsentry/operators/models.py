@@ -49,14 +49,14 @@ def _draws(key: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) * 2.0 ** -53
 
 
-def isolation_forest_batch(trains: list[np.ndarray], tests: list[np.ndarray], keys: list[int], n_trees: int = 200,
-                           sample: int = 256, seed: int = 42) -> list[np.ndarray]:
+def isolation_forest_batch(trains: list[np.ndarray], tests: list[np.ndarray], n_trees: int = 200,
+                           sample: int = 256, seed: int = 42, keys: list[int] | None = None) -> list[np.ndarray]:
     """Negated decision values (larger = more isolated) of isolation forests (Liu, Ting, Zhou 2008).
 
     One forest is grown for each (train, test) pair.  Its draws depend on ``seed`` and the pair's
     key only, so that a pair's scores are the same whichever others are grown beside it.
     """
-    rngs = [np.random.default_rng([seed, key]) for key in keys]
+    rngs = [np.random.default_rng([seed, key]) for key in keys or range(len(trains))]
     # A feature constant over every training set is never split on: leave it out.
     varying = np.flatnonzero(np.ptp(np.vstack(trains), axis=0) > 0) if trains else np.arange(0)
     if len(varying) == 0:
@@ -121,9 +121,9 @@ def isolation_forest_batch(trains: list[np.ndarray], tests: list[np.ndarray], ke
     return out
 
 
-def autoencoder_batch(trains: list[np.ndarray], tests: list[np.ndarray], keys: list[int], hidden=(16, 8, 16),
+def autoencoder_batch(trains: list[np.ndarray], tests: list[np.ndarray], hidden=(16, 8, 16),
                       max_iter: int = 500, seed: int = 42, batch: int = 200, lr: float = 1e-3,
-                      alpha: float = 1e-4) -> list[np.ndarray]:
+                      alpha: float = 1e-4, keys: list[int] | None = None) -> list[np.ndarray]:
     """Mean squared reconstruction errors of networks trained (Adam, ReLU) to reproduce their input.
 
     The networks of all (train, test) pairs are trained side by side as one tensor model.  What each
@@ -132,7 +132,7 @@ def autoencoder_batch(trains: list[np.ndarray], tests: list[np.ndarray], keys: l
     All weights and biases live in one flat buffer (the layer arrays are views into it), so the
     Adam update is a handful of vector operations per step whatever the number of layers.
     """
-    rngs = [np.random.default_rng([seed, key]) for key in keys]
+    rngs = [np.random.default_rng([seed, key]) for key in keys or range(len(trains))]
     B = len(trains)
     nf = trains[0].shape[1]
     sizes = [nf, *hidden, nf]

@@ -127,8 +127,8 @@ def model_scores(features: DataFrame, min_rows: int = 30, lookback: int = DAY, t
             owners.append(np.flatnonzero(own))
         if not wins:
             return pd.DataFrame(columns=["window_start", *K, "iso_raw", "ae_raw"])
-        iso = _iforest_batch(trains, tests, wins, n_trees=trees, seed=seed)
-        ae = _ae_batch(trains, tests, wins, hidden=tuple(hidden), max_iter=max_iter, seed=seed)
+        iso = _iforest_batch(trains, tests, n_trees=trees, seed=seed, keys=wins)
+        ae = _ae_batch(trains, tests, hidden=tuple(hidden), max_iter=max_iter, seed=seed, keys=wins)
         rows = np.concatenate(owners)
         out = pdf.loc[rows, ["window_start", *K]].reset_index(drop=True)
         out["iso_raw"] = np.concatenate(iso)

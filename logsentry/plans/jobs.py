@@ -407,8 +407,13 @@ def raise_window_alerts(spark, data_dir):
     return A.raise_window_alerts(alert_digests(spark, data_dir), stored_alerts(spark, data_dir))
 
 
+def panel_counts(spark, data_dir) -> DataFrame:
+    """The stored counts that all counting panels are answered from."""
+    return stage(spark, data_dir, "panel_counts", lambda: D.panel_counts(enriched(spark, data_dir)), time_col="timestamp")
+
+
 def security_timeline(spark, data_dir):
-    return D.security_timeline(enriched(spark, data_dir))
+    return D.security_timeline(panel_counts(spark, data_dir))
 
 
 def threat_distribution(spark, data_dir):
@@ -416,7 +421,7 @@ def threat_distribution(spark, data_dir):
 
 
 def top_attack_sources(spark, data_dir):
-    return D.top_attack_sources(enriched(spark, data_dir))
+    return D.top_attack_sources(panel_counts(spark, data_dir))
 
 
 def ranked_anomalies(spark, data_dir):
@@ -444,19 +449,19 @@ def recent_iam_changes(spark, data_dir):
 
 
 def traffic_stats(spark, data_dir):
-    return D.traffic_stats(enriched(spark, data_dir))
+    return D.traffic_stats(panel_counts(spark, data_dir))
 
 
 def attack_heatmap(spark, data_dir):
-    return D.attack_heatmap(enriched(spark, data_dir))
+    return D.attack_heatmap(panel_counts(spark, data_dir))
 
 
 def kpi_stats(spark, data_dir):
-    return D.kpi_stats(enriched(spark, data_dir))
+    return D.kpi_stats(panel_counts(spark, data_dir))
 
 
 def kpi_stats_approx(spark, data_dir):
-    return D.kpi_stats(enriched(spark, data_dir), approximate=True)
+    return D.kpi_stats(panel_counts(spark, data_dir), approximate=True)
 
 
 def typed_recent_logs(spark, data_dir):
@@ -489,7 +494,7 @@ def stage_counts(spark, data_dir):
 
 
 def log_volume_5m(spark, data_dir):
-    return D.log_volume_5m(enriched(spark, data_dir))
+    return D.log_volume_5m(panel_counts(spark, data_dir))
 
 
 def detections_timeline(spark, data_dir):
@@ -501,7 +506,7 @@ def live_logs(spark, data_dir):
 
 
 def top_services(spark, data_dir):
-    return D.top_services(enriched(spark, data_dir))
+    return D.top_services(panel_counts(spark, data_dir))
 
 
 def latest_anomalies(spark, data_dir):
@@ -509,7 +514,7 @@ def latest_anomalies(spark, data_dir):
 
 
 def soc_dashboard(spark, data_dir):
-    return P.soc_dashboard(enriched(spark, data_dir), stored_anomalies(spark, data_dir))
+    return P.soc_dashboard(enriched(spark, data_dir), stored_anomalies(spark, data_dir), counts=panel_counts(spark, data_dir))
 
 
 def incident_context(spark, data_dir):

@@ -108,24 +108,30 @@ def run_window_cycle(raw: DataFrame, lookups: Lookups, rules: list, stored_anoma
 
 
 def soc_dashboard(enriched: DataFrame, anomalies: DataFrame, start=None, end=None, service=None,
-                  namespace=None, as_of=None) -> DataFrame:
-    """One dashboard response: (panel, rows as a JSON array) for every panel."""
+                  namespace=None, as_of=None, counts: DataFrame | None = None) -> DataFrame:
+    """One dashboard response: (panel, rows as a JSON array) for every panel.
+
+    With stored ``counts`` (``dashboards.panel_counts``), the counting panels don't read the logs,
+    unless the range starts or ends within five minutes.
+    """
+    whole = all(t is None or to_utc(t).timestamp() % WINDOW.total_seconds() == 0 for t in (start, end))
+    counts = counts if counts is not None and whole else enriched
     rng = dict(start=start, end=end, service=service, namespace=namespace)
     ranked = D.ranked_anomalies(anomalies, **rng)
     flows = D.network_flows(enriched, **rng)
     panels = {
-        "kpi": D.kpi_stats(enriched, **rng),
-        "security_timeline": D.security_timeline(enriched, **rng),
+        "kpi": D.kpi_stats(counts, **rng),
+        "security_timeline": D.security_timeline(counts, **rng),
         "threat_distribution": D.threat_distribution(anomalies, **rng),
-        "top_attack_sources": D.top_attack_sources(enriched, **rng),
+        "top_attack_sources": D.top_attack_sources(counts, **rng),
         "ranked_anomalies": ranked,
         "attributed_anomalies": D.attribute_anomalies(ranked, enriched),
         "network_flows": flows,
         "flow_graph": D.flow_graph(flows),
         "security_posture": D.security_posture(enriched, anomalies, as_of=as_of, **rng),
         "recent_iam_changes": D.recent_iam_changes(enriched, **rng),
-        "traffic_stats": D.traffic_stats(enriched, **rng),
-        "attack_heatmap": D.attack_heatmap(enriched, **rng),
+        "traffic_stats": D.traffic_stats(counts, **rng),
+        "attack_heatmap": D.attack_heatmap(counts, **rng),
         "typed_recent_logs": D.typed_recent_logs(enriched, **rng),
     }
     out = None

@@ -88,3 +88,16 @@ def test_autoencoder_uses_every_training_row():
         rows[i] = np.nan
     scores = models.autoencoder_batch(trains, [np.ones((1, 10))] * 95, max_iter=1, batch=10)
     assert np.isnan(scores).all()
+
+
+@pytest.mark.parametrize("scores", [models.isolation_forest_batch, models.autoencoder_batch])
+def test_planted_rows_rank_first_whatever_is_scored_beside_them(scores):
+    rng = np.random.default_rng(7)
+    trains = [rng.normal(size=(400, 10)), rng.normal(size=(300, 10))]
+    tests = [rng.normal(size=(40, 10)), rng.normal(size=(30, 10))]
+    for test in tests:
+        test[5] = 9.0
+    together = scores(trains, tests, keys=[300, 600])
+    assert [int(np.argmax(s)) for s in together] == [5, 5]
+    assert all(np.isfinite(s).all() for s in together)
+    np.testing.assert_allclose(scores(trains[1:], tests[1:], keys=[600])[0], together[1], rtol=1e-4)
