@@ -6,23 +6,42 @@ tables.  ``run`` applies them to a folder's documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsentry.llm import decontaminate, line_quality, mixing, simhash, substring_dedup
 from logsentry.llm.common import free_name, read, store
 
 
+READ = ("doc_id", "text", "source")  # the columns that operators look at
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all other columns in one, so that none has the name of a column that an operator adds."""
+    others = [c for c in docs.columns if c not in READ]
+    return docs.select(*READ, *([F.struct(*others).alias("_others")] if others else []))
+
+
+def _restore(docs: DataFrame, text: str = "text") -> list[Column]:
+    """The columns of ``docs`` again, with texts from column ``text`` and their length as ``n_chars``."""
+    new = {"text": F.col(text), "n_chars": F.char_length(text).cast("long")}
+    return [new.get(c, F.col(c) if c in READ else F.col("_others")[c]).alias(c) for c in docs.columns]
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that fail the quality rules, and lines that too many documents share."""
-    judged = line_quality.judge_quality(docs).filter("kept")
-    return judged.select(*[F.col("clean_text").alias("text") if c == "text" else
-                           F.char_length("clean_text").cast("long").alias("n_chars") if c == "n_chars" else c
-                           for c in docs.columns])
+    """Drops documents that fail the quality rules, and lines that too many documents share.
+
+    Null and empty texts fail.  Repeated rows share one fate.
+    """
+    judged = line_quality.judge_quality(_set_aside(docs)).filter("kept")
+    return judged.select(*_restore(docs, "clean_text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near-copies, the one with the smallest id."""
+    """Keeps one document of each group of near-copies, the one with the smallest id.
+
+    Texts without words are near-copies of each other.  Of repeated rows one stays.
+    """
     groups = simhash.group_near_copies(docs)
     row = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_mark")
     group = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
@@ -35,21 +54,24 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Takes passages out of documents that earlier ones hold, too."""
-    cleaned = substring_dedup.remove_repeats(docs)
-    return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    """Takes passages out of documents that earlier ones hold, too; a text may end up empty."""
+    cleaned = substring_dedup.remove_repeats(_set_aside(docs))
+    return cleaned.select(*_restore(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that repeat benchmark passages."""
-    found = decontaminate.find_contamination(docs, read(spark, folder, "benchmark"))
-    return found.filter("not contaminated").select(*docs.columns)
+    """Drops documents that repeat benchmark passages; texts without words repeat none."""
+    found = decontaminate.find_contamination(_set_aside(docs), read(spark, folder, "benchmark"))
+    return found.filter("not contaminated").select(*_restore(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeats or drops documents until each source has nearly its share of the words."""
-    mixed = mixing.mix_sources(docs).filter("copies > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    """Repeats or drops documents until each source has nearly its share of the words.
+
+    A last column numbers the copies of a document: ``copy``, with underscores added if there is one already.
+    """
+    mixed = mixing.mix_sources(_set_aside(docs)).filter("copies > 0")
+    return mixed.select(*_restore(docs), F.explode(F.sequence(F.lit(1), "copies")).alias(free_name(docs, "copy")))
 
 
 STAGES = [
