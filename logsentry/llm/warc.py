@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from logsentry.llm.common import small, store
 
 END = "\r\n\r\n"
+# Says that a revisit has the payload of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HEAD_BYTES = 1 << 16  # read at first to find a record's header; longer ones take more
 BLOCK = 1 << 22
 BROADCAST_PAYLOADS = 200_000
@@ -39,9 +42,11 @@ def write_pages(pages: DataFrame, path: str, page_id: str = "page_id", url: str
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("none")), F.lit(">"))
     lines = F.concat_ws("\r\n", F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), F.when(again, "revisit").otherwise("response")),
                         F.concat(F.lit("WARC-Record-ID: "), urn("id")),
+                        F.date_format(F.current_timestamp(), "'WARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'"),
                         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\x00-\x1F\x7F]", "")),
                         F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest")),
                         F.when(again, F.concat(F.lit("WARC-Refers-To: "), urn("first"))),
+                        F.when(again, F.lit(f"WARC-Profile: {SAME_PAYLOAD}")),
                         F.concat(F.lit("Content-Length: "), F.when(again, F.lit(0)).otherwise(F.col("size")).cast("string")))
     record = F.concat(lines, F.lit(END), F.when(again, F.lit("")).otherwise(F.col("html")))
     # The blank lines that end a record are the writer's line separator.
@@ -82,10 +87,20 @@ def _parse(head: bytes) -> dict[str, str]:
     return fields
 
 
-def _checked(fields: dict[str, str], payload: bytes) -> tuple[dict[str, str], bytes]:
-    kind, _, digest = fields.get("warc-payload-digest", "").partition(":")
-    if kind == "sha256" and fields.get("warc-type") != "revisit" and hashlib.sha256(payload).hexdigest() != digest.lower():
-        raise ValueError("wrong digest")
+def _checked(fields: dict[str, str], block: bytes) -> tuple[dict[str, str], bytes]:
+    """A record's fields and payload, once its digests are found right.
+
+    A block of HTTP holds the payload behind its own headers.  A revisit's payload digest is that
+    of the record it refers to.  Digests come in hexadecimal or base32; other kinds aren't checked.
+    """
+    http = fields.get("content-type", "").lower().startswith("application/http")
+    payload = block.partition(END.encode())[2] if http else block
+    for name, data in (("warc-block-digest", block), ("warc-payload-digest", payload)):
+        kind, _, digest = fields.get(name, "").partition(":")
+        if kind.lower() in ("sha1", "sha256") and not (name == "warc-payload-digest" and fields.get("warc-type") == "revisit"):
+            found = hashlib.new(kind.lower(), data)
+            if digest.lower() not in (found.hexdigest(), base64.b32encode(found.digest()).decode().lower()):
+                raise ValueError("wrong digest")
     return fields, payload
 
 
