@@ -60,7 +60,9 @@ def panel_counts(enriched: DataFrame) -> DataFrame:
         "warnings": event & (severity == "WARNING"), "info": event & (severity == "INFO"), "logins": event & login,
         "iam_mentions": event & (has_any(message, ["iam"]) | iam_method),
         "iam_calls": event & (iam_method | has_any(F.col("service"), ["iam"]))}
-    return enriched.groupBy(_five_min(F.col("timestamp")).alias("timestamp"), "service", "namespace", "ip", "geo_country").agg(
+    # Log rows may lack columns that the panel at hand doesn't ask for.
+    by = [c for c in ("service", "namespace", "ip", "geo_country") if c in enriched.columns]
+    return enriched.groupBy(_five_min(F.col("timestamp")).alias("timestamp"), *by).agg(
         *[F.count_if(condition).alias(name) for name, condition in counts.items()],
         F.max(F.when(threat & (F.col("severity_num") > 0), F.col("severity_num"))).alias("worst_threat"))
 
