@@ -9,6 +9,7 @@ summary from the context itself.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Callable
 
 import pandas as pd
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from logsentry.functions import json as J
 from logsentry.operators.enrich import window_start
-from logsentry.schemas import ANOMALY_COLUMNS, K
+from logsentry.schemas import ANOMALY_COLUMNS, INPUT_SCHEMAS, K
+from logsentry.sources.dated import read_if_present
 
 WK = ["window", *K]
 CONTEXT_MODEL = "local-context-summary"
@@ -91,22 +93,42 @@ def local_summary(prompts: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def summarize_incidents(contexts: DataFrame, cache: DataFrame | None = None,
-                        model_fn: Callable[[pd.Series], pd.Series] = local_summary,
-                        model: str = CONTEXT_MODEL) -> DataFrame:
-    """(window, K, rank, k, response, cached): cached answers reused, the model called for misses only."""
-    keyed = with_cache_key(contexts, model)
-    misses = summary_cache_misses(contexts, cache, model)
-
+def answer_misses(contexts: DataFrame, cache: DataFrame | None, model_fn: Callable[[pd.Series], pd.Series] = local_summary,
+                  model: str = CONTEXT_MODEL) -> DataFrame:
+    """The model's answers to prompts that the cache lacks, as rows for the cache."""
     def call(batches):
         for pdf in batches:
-            yield pd.DataFrame({"k": pdf["k"], "response": model_fn(pdf["prompt"]).astype(str).values})
+            yield pdf[["k", "model"]].assign(response=model_fn(pdf["prompt"]).astype(str).values)
+
+    misses = summary_cache_misses(contexts, cache, model).select("k", "model", "prompt").dropDuplicates(["k"])
+    return (misses.mapInPandas(call, "k string, model string, response string")
+            .select("k", "model", F.current_timestamp().alias("created_at"), "response"))
 
-    fresh = misses.select("k", "prompt").dropDuplicates(["k"]).mapInPandas(call, "k string, response string")
-    answers = fresh.withColumn("cached", F.lit(False))
+
+def summarize_incidents(contexts: DataFrame, cache: DataFrame | None = None,
+                        model_fn: Callable[[pd.Series], pd.Series] = local_summary,
+                        model: str = CONTEXT_MODEL, store: str | None = None) -> DataFrame:
+    """(window, K, rank, k, response, cached): cached answers reused, the model called for misses only.
+
+    With ``store``, the answers that earlier calls have left in that folder belong to the cache, and
+    new ones are stored there before they are used.
+    """
+    if store is not None:
+        spark, schema = contexts.sparkSession, INPUT_SCHEMAS["summary_cache"]
+        stored = read_if_present(spark, schema, store)
+        if stored is not None:
+            # Calls at the same time can both have stored an answer, so each key is taken once.
+            known = stored if cache is None else stored.unionByName(cache.select(*stored.columns))
+            cache = known.groupBy("k").agg(F.min_by("response", F.struct("created_at", "response")).alias("response"))
+        folder = f"{store}/call={os.urandom(8).hex()}"
+        answer_misses(contexts, cache, model_fn, model).write.parquet(folder)
+        fresh = spark.read.schema(schema).parquet(folder)
+    else:
+        fresh = answer_misses(contexts, cache, model_fn, model)
+    answers = fresh.select("k", "response", F.lit(False).alias("cached"))
     if cache is not None:
         answers = answers.unionByName(cache.select("k", "response", F.lit(True).alias("cached")))
-    return keyed.join(answers, "k").select(*WK, "rank", "k", "response", "cached")
+    return with_cache_key(contexts, model).join(answers, "k").select(*WK, "rank", "k", "response", "cached")
 
 
 def clean_summary(text):

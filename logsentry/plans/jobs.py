@@ -7,6 +7,7 @@ several jobs come from ``plans.stages`` so each is computed once per application
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from logsentry.sources import cloud_entries as CE
 from logsentry.sources import pod_inventory as PI
 from logsentry.sources import pod_logs as PL
 from logsentry.sources import tables as TB
+from logsentry.sources.dated import expire_dates, replace_dates, tables_dir
 from logsentry.sources.lookups import RANGE_COLUMNS, invalid_range_count, load_lookups
 
 from logsentry.sources.tables import read_table
@@ -70,12 +72,16 @@ def inventory_raw(spark, data_dir):
     return PI.pod_inventory(read_table(spark, data_dir, "pod_snapshots"), cluster_projects(spark, data_dir))
 
 
+def _ingest(spark, data_dir, source: str, build) -> DataFrame:
+    """The rows of one source, stored as its part of the raw log table."""
+    return stage(spark, data_dir, f"raw-{source}", lambda: TB.stored_logs_for_write(build(spark, data_dir)).select(*RAW_COLUMNS),
+                 time_col="timestamp", table="raw_logs", part=source)
+
+
 def raw_logs(spark, data_dir) -> DataFrame:
     """Union of the three ingest jobs, timestamps at whole seconds."""
-    def build():
-        pods = pod_log_raw(spark, data_dir).withColumn("timestamp", F.date_trunc("second", "timestamp"))
-        return cloud_raw(spark, data_dir).unionByName(pods).unionByName(inventory_raw(spark, data_dir))
-    return stage(spark, data_dir, "raw_logs", build)
+    return reduce(DataFrame.unionByName, [_ingest(spark, data_dir, source, build) for source, build in (
+        ("cloud", cloud_raw), ("pods", pod_log_raw), ("inventory", inventory_raw))])
 
 
 def lookups(spark, data_dir):
@@ -88,12 +94,13 @@ def raw_fields(spark, data_dir) -> DataFrame:
 
 
 def normalized(spark, data_dir) -> DataFrame:
-    return stage(spark, data_dir, "normalized", lambda: N.normalize_fields(raw_fields(spark, data_dir)))
+    return stage(spark, data_dir, "normalized", lambda: N.normalize_fields(raw_fields(spark, data_dir)),
+                 time_col="timestamp", table="normalized_logs")
 
 
 def enriched(spark, data_dir) -> DataFrame:
     return stage(spark, data_dir, "enriched", lambda: E.enrich(normalized(spark, data_dir), lookups(spark, data_dir)),
-                 time_col="timestamp")
+                 time_col="timestamp", table="enriched_logs")
 
 
 # ---------------------------------------------------------------- query jobs: sources
@@ -218,7 +225,7 @@ def load_lookups_job(spark, data_dir):
 
 def features(spark, data_dir) -> DataFrame:
     return stage(spark, data_dir, "features", lambda: FT.build_window_features(enriched(spark, data_dir)),
-                 time_col="window_start")
+                 time_col="window_start", table="features")
 
 
 def baselines(spark, data_dir) -> DataFrame:
@@ -284,7 +291,7 @@ def pod_specific_anomaly(spark, data_dir):
 def signals(spark, data_dir) -> DataFrame:
     return stage(spark, data_dir, "signals",
                  lambda: G.detect_anomaly_signals(enriched(spark, data_dir), features(spark, data_dir)),
-                 time_col="window_start")
+                 time_col="window_start", table="anomaly_signals")
 
 
 def detect_anomaly_signals(spark, data_dir):
@@ -306,7 +313,7 @@ def log_rule_matches(spark, data_dir):
 def rule_matches(spark, data_dir) -> DataFrame:
     return stage(spark, data_dir, "rule_matches",
                  lambda: R.apply_rules(features(spark, data_dir), enriched(spark, data_dir), rules(spark, data_dir)),
-                 time_col="window")
+                 time_col="window", table="rule_matches")
 
 
 def apply_detection_rules(spark, data_dir):
@@ -357,7 +364,7 @@ def anomalies(spark, data_dir) -> DataFrame:
         return out.select((F.col("window_start") + F.expr("INTERVAL 5 MINUTES")).alias("created_at"),
                           F.col("window_start").alias("window"), *FT.K, "score", "confidence",
                           F.lit(SC.MODEL_NAME).alias("model"), "risk_level", "reason", F.lit("").alias("llm_summary"))
-    return stage(spark, data_dir, "anomalies", build, time_col="window")
+    return stage(spark, data_dir, "anomalies", build, time_col="window", table="anomalies")
 
 
 def detect_anomalies(spark, data_dir):
@@ -404,7 +411,10 @@ def alert_digests(spark, data_dir):
 
 
 def raise_window_alerts(spark, data_dir):
-    return A.raise_window_alerts(alert_digests(spark, data_dir), stored_alerts(spark, data_dir))
+    """Adds the alerts of all windows to the outbox; a repeated run puts them in place of its earlier ones."""
+    digests = stage(spark, data_dir, "digests", lambda: alert_digests(spark, data_dir))
+    return replace_dates(A.raise_window_alerts(digests, stored_alerts(spark, data_dir)),
+                         f"{tables_dir(spark, data_dir)}/alerts", "created_at")
 
 
 def panel_counts(spark, data_dir) -> DataFrame:
@@ -532,11 +542,15 @@ def summary_cache_misses(spark, data_dir):
 
 
 def summarize_incidents(spark, data_dir):
-    return L.summarize_incidents(stored_prompts(spark, data_dir), read_table(spark, data_dir, "summary_cache"))
+    """Answers each stored prompt; what the model answers now, later runs take from the cache."""
+    return L.summarize_incidents(stored_prompts(spark, data_dir), read_table(spark, data_dir, "summary_cache"),
+                                 store=f"{tables_dir(spark, data_dir)}/summary_cache")
 
 
 def merge_summaries(spark, data_dir):
-    return L.merge_summaries(stored_anomalies(spark, data_dir))
+    """Stores the anomalies with their summaries, in place of the rows of the same dates."""
+    return replace_dates(L.merge_summaries(stored_anomalies(spark, data_dir)),
+                         f"{tables_dir(spark, data_dir)}/summarized_anomalies", "window")
 
 
 def host_pattern_matches(spark, data_dir):
@@ -590,29 +604,27 @@ def ingest_lag(spark, data_dir):
 
 # ---------------------------------------------------------------- stored tables
 
-def _write_and_read(spark, rows: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(spark, name)
-    TB.write_partitioned(TB.stored_logs_for_write(rows), path)
-    return spark.read.parquet(path).select(*RAW_COLUMNS, "event_date")
+def _with_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("event_date", F.to_date("timestamp"))
 
 
 def ingest_cloud_entries(spark, data_dir):
-    """Read entries with their schema, select, convert and write raw rows by date.
+    """Read entries with their schema, select, convert and store raw rows by date.
 
     Entries whose json_payload or proto_payload is not valid JSON are written without that part
     and counted in the log.
     """
     bad = CE.count_invalid_payloads(entries(spark, data_dir)).first()[0]
     log.info("cloud entries with invalid JSON payloads: %d", bad)
-    return _write_and_read(spark, cloud_raw(spark, data_dir), "raw-cloud")
+    return _with_date(_ingest(spark, data_dir, "cloud", cloud_raw))
 
 
 def ingest_pod_logs(spark, data_dir):
-    return _write_and_read(spark, pod_log_raw(spark, data_dir), "raw-pods")
+    return _with_date(_ingest(spark, data_dir, "pods", pod_log_raw))
 
 
 def ingest_pod_inventory(spark, data_dir):
-    return _write_and_read(spark, inventory_raw(spark, data_dir), "raw-inventory")
+    return _with_date(_ingest(spark, data_dir, "inventory", inventory_raw))
 
 
 def write_partitioned_logs(spark, data_dir):
@@ -620,7 +632,9 @@ def write_partitioned_logs(spark, data_dir):
 
 
 def apply_retention(spark, data_dir, as_of: str = "2026-06-04T00:00:00+00:00"):
-    return TB.apply_retention(raw_logs(spark, data_dir), "raw_logs", as_of)
+    """Takes expired rows out of the stored raw log table and returns the others."""
+    schema = raw_logs(spark, data_dir).schema
+    return expire_dates(spark, f"{tables_dir(spark, data_dir)}/raw_logs", schema, "raw_logs", as_of)
 
 
 def conform_schema(spark, data_dir):

@@ -5,7 +5,8 @@ features).  Each stage is computed once and written as a Parquet table below the
 session names in ``spark.checkpoint.dir``, then read back.  The write cuts the lineage, so
 later jobs and lost executors never recompute the chain, and the Parquet read gives later
 queries column pruning and filter pushdown.  Tables with a time column are range-clustered
-and sorted on it, so time-range filters skip whole files and row groups.
+and sorted on it, so time-range filters skip whole files and row groups.  Stages that name a
+stored table are written there by date (``sources.dated``), where later applications find them.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from contextlib import contextmanager, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 
 from logsentry.session import configure, scratch_path
+from logsentry.sources.dated import replace_dates, tables_dir
 
 _LOCK = threading.RLock()
 _STAGES: dict[tuple, DataFrame] = {}
@@ -59,14 +61,20 @@ def materialize(df: DataFrame, name: str, time_col: str | None = None, whole_sta
 
 
 def stage(spark: SparkSession, data_dir: str, name: str, build, params: tuple = (),
-          time_col: str | None = None, whole_stage: bool = True) -> DataFrame:
-    """The materialized result of ``build()`` for this folder, computed on first use."""
+          time_col: str | None = None, whole_stage: bool = True, table: str | None = None, part: str = "") -> DataFrame:
+    """The materialized result of ``build()`` for this folder, computed on first use.
+
+    With ``table``, its rows replace those of the same dates (of ``time_col``) in that stored table.
+    """
     configure(spark)
     key = _key(spark, data_dir, name, params)
     with _LOCK:
         df = _STAGES.get(key)
         if df is None:
-            df = materialize(build(), name, time_col, whole_stage)
+            if table is None:
+                df = materialize(build(), name, time_col, whole_stage)
+            else:
+                df = replace_dates(build(), f"{tables_dir(spark, data_dir)}/{table}", time_col, part)
             _STAGES[key] = df
         return df
 
