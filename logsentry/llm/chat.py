@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BOS, EOS = "<|start|>", "<|end|>\n"
 
 
+def _plain(text: Column) -> Column:
+    """A text that can't hold marks: ``<|`` gets a space between its characters."""
+    return F.replace(text, F.lit("<|"), F.lit("< |"))
+
+
 def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role",
                         text: str = "text", narrator: str = "system", part_turns: int = 256) -> DataFrame:
     """One row per conversation, part and participant, with that participant as the assistant.
@@ -17,7 +22,8 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     ``<|start|>role name=speaker\\n...<|end|>``: the participant's turns as ``assistant``, those
     of others as ``user`` with their names, those of ``narrator`` as ``system``.  ``masks`` are
     the character ranges ``(start, end)`` to train on: what the participant says, with the end
-    mark.  Ranges count from 0, without their end.
+    mark.  Ranges count from 0, without their end.  Where a text or name has ``<|`` itself, a space
+    parts it, and names are written on one line, so that nothing said can pass for another turn.
 
     Turns ``256 k`` to ``256 k + 255`` form part ``k``, so that no conversation has to fit into
     one row; a participant gets every part, even those without own turns.  A null text is
@@ -35,9 +41,10 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
 
     own = lambda t: t["speaker"] == F.col("perspective")
     head = lambda t: F.concat(F.lit(BOS), F.when(t["speaker"] == narrator, F.lit("system"))
-                              .when(own(t), F.lit("assistant")).otherwise(F.concat(F.lit("user name="), t["speaker"])),
+                              .when(own(t), F.lit("assistant"))
+                              .otherwise(F.concat(F.lit("user name="), F.regexp_replace(_plain(t["speaker"]), r"\s+", " "))),
                               F.lit("\n"))
-    shown = F.transform("said", lambda t: F.struct(head(t).alias("head"), F.concat(t["said"], F.lit(EOS)).alias("body"),
+    shown = F.transform("said", lambda t: F.struct(head(t).alias("head"), F.concat(_plain(t["said"]), F.lit(EOS)).alias("body"),
                                                    own(t).alias("own")))
     # Running character position over the turns, keeping the ranges of the participant.
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:bigint,end:bigint>>").alias("masks"))

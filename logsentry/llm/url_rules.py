@@ -33,24 +33,24 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: s
     rule decides; of equally long ones a block comes first, then the smaller text.  Without a
     fitting rule, ``rule`` is null and the verdict is ``default``.
 
-    Each distinct URL is expanded into its host suffixes and the path prefixes of those lengths
-    that rules have.  Expressions meet rules on the first 32 bits of a digest, and the full
-    digest confirms.  Null URLs and URLs without ``://`` have an empty host and path, which only
-    a rule with an empty host can fit.  Repeated rules count once, repeated pages stay.
+    Each distinct URL is expanded into its host suffixes, up to as many labels as rules have, and
+    the path prefixes of those lengths that rules have.  Expressions meet rules on the first 32 bits
+    of a digest, and the full digest confirms.  Null URLs and URLs without ``://`` have an empty host
+    and path, which only a rule with an empty host can fit.  Repeated rules count once, repeated pages stay.
     """
     known = store(
         rules.select(F.lower(F.coalesce("host", F.lit(""))).alias("h"), F.coalesce("path", F.lit("")).alias("p"),
                      F.col("verdict").alias("v")).distinct()
         .select(_digest(F.col("h"), F.col("p")).alias("full"), F.concat("h", "p").alias("rule"), "v",
-                F.char_length("p").alias("length")), "url-rules")
+                F.char_length("p").alias("length"), F.size(F.split("h", r"\.")).alias("labels")), "url-rules")
     # At most one number for each possible length of a path.
-    lengths = sorted(r[0] for r in known.select("length").distinct().collect())
-    known = known.drop("length").withColumn("short", F.substring("full", 1, PREFIX_HEX))
+    lengths, labels = known.agg(F.sort_array(F.collect_set("length")), F.coalesce(F.max("labels"), F.lit(1))).first()
+    known = known.drop("length", "labels").withColumn("short", F.substring("full", 1, PREFIX_HEX))
 
     link = free_name(pages, "url_key")
     rows = pages.withColumn(link, F.coalesce(F.col(url), F.lit("")))
     parts = F.split("h", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(parts)),
+    suffixes = F.transform(F.sequence(F.greatest(F.lit(1), F.size(parts) - labels + 1), F.size(parts)),
                            lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
     prefixes = F.transform(F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"),
                                     lambda n: n <= F.char_length("p")),
