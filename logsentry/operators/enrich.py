@@ -1,9 +1,9 @@
 """Enrichment: address class, geography, owner, threat tags, IAM roles and baseline error rate.
 
 Per-address work runs once per distinct address and per-service work once per distinct
-service; the results are joined back to the rows.  Adaptive execution broadcasts those
-dimension tables when their measured size is small and shuffles otherwise, so nothing
-here assumes a bounded number of addresses.
+service; the results are joined back to the rows.  Those dimension tables are stored first, so
+that Spark knows their size: it broadcasts small ones, and joins large ones by a shuffle in which
+the rows of a very frequent key, such as the empty address, are split over several tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from logsentry.functions.ipaddr import address_info
 from logsentry.functions.json import strip
 from logsentry.functions.severity import FAILURE_RANK
 from logsentry.schemas import ENRICHED_COLUMNS, K, NORMALIZED_COLUMNS
+from logsentry.session import scratch_path
 from logsentry.sources.lookups import Lookups
 
 UNKNOWN = "UNKNOWN"
@@ -26,9 +27,22 @@ def window_start(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_micros(ts) / F.lit(300_000_000)) * 300)
 
 
+def stored_dim(dim: DataFrame, name: str) -> DataFrame:
+    """``dim`` written to the shared scratch folder and read back.
+
+    Spark splits a frequent key in a join only if both sides come straight from a shuffle, not
+    from aggregates and joins that end in the same tasks.
+    """
+    path = scratch_path(dim.sparkSession, f"dim-{name}")
+    dim.write.parquet(path)
+    return dim.sparkSession.read.schema(dim.schema).parquet(path)
+
+
 def address_dim(normalized: DataFrame) -> DataFrame:
     """(ip, public, version, bits) for each distinct address."""
-    ips = normalized.select("ip").distinct()
+    # Addresses are short but costly to classify, so they are dealt out evenly however small they are.
+    tasks = int(normalized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ips = normalized.select("ip").distinct().repartition(tasks)
     return ips.select("ip", address_info(F.col("ip")).alias("a")).select(
         "ip", F.col("a.public").alias("public"), F.col("a.version").alias("version"), F.col("a.bits").alias("bits"))
 
@@ -50,7 +64,7 @@ def place_addresses(addresses: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def geo_dim(normalized: DataFrame, lookups: Lookups) -> DataFrame:
     """(ip, ip_is_public, geo fields) per distinct address."""
-    addrs = address_dim(normalized)
+    addrs = stored_dim(address_dim(normalized), "addresses")
     public = addrs.filter(F.col("public"))
     placed = place_addresses(public, lookups.ranges)
     d = addrs.join(placed, "ip", "left")
@@ -134,17 +148,17 @@ def with_window(normalized: DataFrame) -> DataFrame:
 
 def classify_ips(normalized: DataFrame) -> DataFrame:
     pub = address_dim(normalized).select("ip", F.when(F.col("public"), 1).otherwise(0).cast("int").alias("ip_is_public"))
-    return normalized.join(pub, "ip", "left").select(*NORMALIZED_COLUMNS, "ip_is_public")
+    return normalized.join(stored_dim(pub, "public"), "ip", "left").select(*NORMALIZED_COLUMNS, "ip_is_public")
 
 
 def geo_enrich(normalized: DataFrame, lookups: Lookups) -> DataFrame:
-    g = geo_dim(normalized, lookups).drop("ip_is_public")
+    g = stored_dim(geo_dim(normalized, lookups).drop("ip_is_public"), "places")
     return normalized.join(g, "ip", "left").select(*NORMALIZED_COLUMNS, "geo_country", "geo_region", "geo_city",
                                                    "asn", "as_org")
 
 
 def assign_owner(normalized: DataFrame, owners: DataFrame) -> DataFrame:
-    return normalized.join(owner_dim(normalized, owners), "service", "left").select(*NORMALIZED_COLUMNS, "owner_team")
+    return normalized.join(stored_dim(owner_dim(normalized, owners), "owners"), "service", "left").select(*NORMALIZED_COLUMNS, "owner_team")
 
 
 def _threat_tags(df: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -169,16 +183,16 @@ def extract_iam_roles(normalized: DataFrame) -> DataFrame:
 
 
 def baseline_error_rate(normalized: DataFrame) -> DataFrame:
-    b = baseline_dim(normalized)
+    b = stored_dim(baseline_dim(normalized), "baselines")
     return (with_window(normalized).join(b, ["window_start", *K], "left")
             .select(*NORMALIZED_COLUMNS, F.coalesce("baseline_error_rate", F.lit(0.0)).alias("baseline_error_rate")))
 
 
 def enrich(normalized: DataFrame, lookups: Lookups, earlier: DataFrame | None = None) -> DataFrame:
     """Every enrichment column, plus payload.soc with tags, owner and baseline; ``earlier`` as in ``baseline_dim``."""
-    g = geo_dim(normalized, lookups)
-    o = owner_dim(normalized, lookups.owners)
-    b = baseline_dim(normalized, earlier)
+    g = stored_dim(geo_dim(normalized, lookups), "places")
+    o = stored_dim(owner_dim(normalized, lookups.owners), "owners")
+    b = stored_dim(baseline_dim(normalized, earlier), "baselines")
     df = (with_window(normalized).join(g, "ip", "left").join(o, "service", "left")
           .join(b, ["window_start", *K], "left"))
     df = _threat_tags(df, lookups.indicators)

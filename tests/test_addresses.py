@@ -5,6 +5,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logsentry.functions.ipaddr import address_info, canonical_ip
+from logsentry.operators.enrich import geo_enrich
+from logsentry.schemas import INPUT_SCHEMAS, NORMALIZED_COLUMNS
+from logsentry.sources.lookups import Lookups, usable_ranges
 from tests import bruteforce as B
 
 V4 = st.tuples(*[st.integers(0, 255)] * 4).map(lambda t: ".".join(map(str, t)))
@@ -29,3 +32,25 @@ def test_public_ranges(spark):
     df = spark.createDataFrame([(k,) for k in cases], "ip string")
     got = {r["ip"]: r["p"] for r in df.select("ip", address_info(F.col("ip"))["public"].alias("p")).collect()}
     assert got == cases
+
+
+def test_rows_without_an_address_are_split_over_tasks(spark):
+    size = "spark.sql.adaptive."
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.shuffle.partitions": "16", size + "advisoryPartitionSizeInBytes": "4k",
+             size + "skewJoin.skewedPartitionThresholdInBytes": "4k"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        text = {c: F.concat(F.lit(c), F.sha2(F.col("id").cast("string"), 256)) for c in NORMALIZED_COLUMNS}
+        logs = spark.range(0, 8000, 1, 16).select(*[
+            F.when(F.col("id") % 10 == 0, F.concat(F.lit("8.8.4."), F.col("id") / 10 % 250).cast("string")).otherwise("").alias(c)
+            if c == "ip" else value.alias(c) for c, value in text.items()])
+        ranges = spark.createDataFrame([(1, "8.8.0.0/16", "US", "r", "c", "o", 1, 0.0, 0.0)], INPUT_SCHEMAS["geo_cidrs"])
+        placed = geo_enrich(logs, Lookups(usable_ranges(ranges), None, None))
+        tasks = [r["count"] for r in placed.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) == 8000 and max(tasks) < 4000
+    finally:
+        for key, value in small.items():
+            spark.conf.unset(key)
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
