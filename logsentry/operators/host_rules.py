@@ -17,8 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsentry.functions.ipaddr import address_info, canonical_ip
-from logsentry.operators.enrich import place_addresses
+from logsentry.functions.ipaddr import address_info
+from logsentry.functions.json import strip
+from logsentry.operators.enrich import place_addresses, stored_dim
 
 
 @dataclass(frozen=True)
@@ -103,17 +104,19 @@ def _rule_condition(r: PatternRule) -> Column:
 
 
 def _place(events: DataFrame, ranges: DataFrame, need_coords: bool) -> DataFrame:
-    """Adds _country, _lat, _lon from the first containing range of each canonical src_ip."""
+    """Adds _country, _lat, _lon from the first range that contains src_ip.
+
+    Only different addresses are parsed, not those of all events.
+    """
     if need_coords:
         ranges = ranges.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    ips = events.select(canonical_ip(F.col("src_ip")).alias("ip")).filter(F.col("ip") != "").distinct()
-    addrs = ips.select("ip", address_info(F.col("ip")).alias("a")).select(
+    ips = events.select(F.col("src_ip").alias("ip")).filter(F.col("ip").isNotNull()).distinct()
+    addrs = ips.select("ip", address_info(strip(F.col("ip"))).alias("a")).select(
         "ip", F.col("a.version").alias("version"), F.col("a.bits").alias("bits")).filter(F.col("version") > 0)
     placed = place_addresses(addrs, ranges).select(
-        "ip", F.col("g.country").alias("_country"), F.col("g.latitude").alias("_lat"),
+        F.col("ip").alias("src_ip"), F.col("g.country").alias("_country"), F.col("g.latitude").alias("_lat"),
         F.col("g.longitude").alias("_lon"))
-    return (events.withColumn("_ip", canonical_ip(F.col("src_ip")))
-            .join(placed.withColumnRenamed("ip", "_ip"), "_ip", "left"))
+    return events.join(stored_dim(placed, "places"), "src_ip", "left")
 
 
 def host_pattern_matches(events: DataFrame, ranges: DataFrame) -> DataFrame:

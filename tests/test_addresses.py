@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from logsentry.functions.ipaddr import address_info, canonical_ip
 from logsentry.operators.enrich import geo_enrich
+from logsentry.operators.host_rules import host_pattern_matches
 from logsentry.schemas import INPUT_SCHEMAS, NORMALIZED_COLUMNS
 from logsentry.sources.lookups import Lookups, usable_ranges
 from tests import bruteforce as B
@@ -54,3 +55,15 @@ def test_rows_without_an_address_are_split_over_tasks(spark):
         for key, value in small.items():
             spark.conf.unset(key)
         spark.conf.set("spark.sql.shuffle.partitions", "4")
+
+
+def test_python_parses_no_event_rows(spark):
+    ranges = spark.createDataFrame([(1, "8.8.0.0/16", "FR", "r", "c", "o", 1, 0.0, 0.0), (2, "2a00::/16", "DE", "r", "c", "o", 1, 0.0, 0.0)],
+                                   INPUT_SCHEMAS["geo_cidrs"])
+    # Made-up logins.
+    events = spark.range(6).selectExpr("id as event_id", "timestamp'2026-06-01 12:00:00' as ts", "'h' as host", "'p' as program", "1 as pid",
+                                       "'INFO' as severity", "'u' as identity", "array(' 8.8.4.4 ', '2A00::1', '8.8.4.4', null, 'x:y', '08.8.4.4')[id] as src_ip",
+                                       "null as file_path", "'login' as message")
+    found = host_pattern_matches(events, usable_ranges(ranges))
+    assert "EvalPython" not in found._jdf.queryExecution().toString()
+    assert {r["event_id"]: r["country"] for r in found.collect()} == {0: "FR", 1: "DE", 2: "FR"}
