@@ -2,6 +2,7 @@
 
 Both are seeded and sort their input before fitting, so reruns give identical scores.
 They run inside ``groupBy(window).applyInPandas``; Spark partitions the windows.
+Training sets may be overlapping views of one array, so only the rows of a draw or batch are copied.
 """
 
 from __future__ import annotations
@@ -58,12 +59,12 @@ def isolation_forest_batch(trains: list[np.ndarray], tests: list[np.ndarray], n_
     """
     rngs = [np.random.default_rng([seed, key]) for key in keys or range(len(trains))]
     # A feature constant over every training set is never split on: leave it out.
-    varying = np.flatnonzero(np.ptp(np.vstack(trains), axis=0) > 0) if trains else np.arange(0)
+    varying = np.flatnonzero(np.max([t.max(axis=0) for t in trains], axis=0) - np.min([t.min(axis=0) for t in trains], axis=0)
+                             > 0) if trains else np.arange(0)
     if len(varying) == 0:
         return [np.zeros(len(t)) for t in tests]
-    trains = [t[:, varying] for t in trains]
     tests = [t[:, varying] for t in tests]
-    nf = trains[0].shape[1]
+    nf = len(varying)
     psis = [min(sample, len(t)) for t in trains]
     max_depth = int(math.ceil(math.log2(max(max(psis), 2))))
     depth_cap = np.repeat([int(math.ceil(math.log2(max(p, 2)))) for p in psis], n_trees)
@@ -71,7 +72,7 @@ def isolation_forest_batch(trains: list[np.ndarray], tests: list[np.ndarray], n_
     for b, (tr, psi) in enumerate(zip(trains, psis)):
         for t in range(n_trees):
             idx = rngs[b].choice(len(tr), psi, replace=False)
-            parts.append(tr[idx])
+            parts.append(tr[idx][:, varying])
             tree_ids.append(np.full(psi, b * n_trees + t))
     rows = np.vstack(parts) if parts else np.zeros((0, nf))
     rows_t = np.ascontiguousarray(rows.T)
@@ -159,9 +160,7 @@ def autoencoder_batch(trains: list[np.ndarray], tests: list[np.ndarray], hidden=
     bs = int(min(batch, ns.max()))
     eff = np.minimum(ns, batch)
     mask = (np.arange(bs)[None, :] < eff[:, None]).astype(np.float32)[:, :, None]
-    padded = np.zeros((B, int(ns.max()), nf), dtype=np.float32)
-    for i, t in enumerate(trains):
-        padded[i, :len(t)] = t
+    X = np.zeros((B, bs, nf), dtype=np.float32)
     scale = eff[:, None, None].astype(np.float32)
 
     def forward(X):
@@ -176,7 +175,6 @@ def autoencoder_batch(trains: list[np.ndarray], tests: list[np.ndarray], hidden=
     perms = [rng.permutation(n) for rng, n in zip(rngs, ns)]
     pos = np.zeros(B, dtype=int)
     idx = np.zeros((B, bs), dtype=int)
-    rows = np.arange(B)[:, None]
     for step in range(1, max(max_iter, int(np.max(-(-ns // eff)))) + 1):
         for j in range(B):
             e = eff[j]
@@ -187,7 +185,7 @@ def autoencoder_batch(trains: list[np.ndarray], tests: list[np.ndarray], hidden=
                 perms[j] = rngs[j].permutation(ns[j])
                 pos[j] = e - len(rest)
                 idx[j, len(rest):e] = perms[j][:pos[j]]
-        X = padded[rows, idx]
+            X[j] = trains[j][idx[j]]
         acts = forward(X)
         delta = (acts[-1] - X) * mask / scale
         for i in range(L - 1, -1, -1):

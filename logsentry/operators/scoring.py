@@ -120,11 +120,12 @@ def model_scores(features: DataFrame, min_rows: int = 30, lookback: int = DAY, t
         wins = sorted(set(int(s) for s in secs if max(lo, first) <= s < hi))
         trains, tests, owners = [], [], []
         for w in wins:
-            own = secs == w
-            hist = (secs >= w - lookback) & (secs < w)
-            trains.append(X[hist] if hist.sum() >= min_rows else X[own])
+            # Rows are in the order of time, so these are views, not copies of a day for each window.
+            day, begin, end = np.searchsorted(secs, [w - lookback, w, w + 1])
+            own = slice(begin, end)
+            trains.append(X[day:begin] if begin - day >= min_rows else X[own])
             tests.append(X[own])
-            owners.append(np.flatnonzero(own))
+            owners.append(np.arange(begin, end))
         if not wins:
             return pd.DataFrame(columns=["window_start", *K, "iso_raw", "ae_raw"])
         iso = _iforest_batch(trains, tests, n_trees=trees, seed=seed, keys=wins)

@@ -1,4 +1,5 @@
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -90,6 +91,20 @@ def test_autoencoder_uses_every_training_row():
     assert np.isnan(scores).all()
 
 
+@pytest.mark.parametrize("scores, steps", [(models.isolation_forest_batch, {"n_trees": 2}),
+                                           (models.autoencoder_batch, {"max_iter": 1, "batch": 2000})])
+def test_overlapping_training_sets_are_not_copied(scores, steps):
+    day = np.random.default_rng(1).normal(size=(100_000, 10))
+    trains = [day[i:] for i in range(12)]
+    tracemalloc.start()
+    try:
+        scores(trains, [day[:5]] * 12, **steps)
+        # The orders in which rows are drawn take a number a row and window.
+        assert tracemalloc.get_traced_memory()[1] < 3 * day.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("scores", [models.isolation_forest_batch, models.autoencoder_batch])
 def test_planted_rows_rank_first_whatever_is_scored_beside_them(scores):
     rng = np.random.default_rng(7)
