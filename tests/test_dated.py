@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from logsentry.sources import dated
 from logsentry.operators.incidents import summarize_incidents
 from logsentry.plans import jobs, stages
 from logsentry.session import scratch_path
@@ -76,3 +77,11 @@ def test_new_answers_are_stored_in_the_cache(spark):
     assert ask(contexts.filter("rank < 2"), "old ") == [(0, "old prompt 0", False), (1, "old prompt 1", False)]
     assert ask(contexts, "new ") == [(0, "old prompt 0", True), (1, "old prompt 1", True), (2, "new prompt 2", False),
                                      (3, "old prompt 0", True)]
+
+
+def test_tasks_that_sort_rows_by_date_read_little(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dated, "READ_SIZE", "20k")
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("timestamp'2026-06-01 12:00:00' as timestamp", "sha2(cast(id as string), 256) as payload")
+    rows.write.option("parquet.block.size", 10_000).parquet(f"{tmp_path}/one-file")
+    stored = dated.replace_dates(spark.read.parquet(f"{tmp_path}/one-file"), f"{tmp_path}/table", "timestamp")
+    assert stored.count() == 20_000 and len(stored.inputFiles()) > 4
