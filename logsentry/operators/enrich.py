@@ -117,6 +117,12 @@ def iam_roles_expr(pv: Column) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(allr)))
 
 
+def with_iam_roles(df: DataFrame) -> DataFrame:
+    """Adds ``iam_roles``.  The payload is parsed in a projection of its own, so once for all paths read from it."""
+    return (df.withColumn("_payload", J.parse(F.col("payload"))).withColumn("iam_roles", iam_roles_expr(F.col("_payload")))
+            .drop("_payload"))
+
+
 def error_rate_5m(normalized: DataFrame) -> DataFrame:
     """Rows and error rows (severity rank >= 40) per (window, service scope), inventory included."""
     w = window_start(F.col("timestamp"))
@@ -179,7 +185,7 @@ def tag_threats(normalized: DataFrame, indicators: DataFrame) -> DataFrame:
 
 
 def extract_iam_roles(normalized: DataFrame) -> DataFrame:
-    return normalized.select(*NORMALIZED_COLUMNS, iam_roles_expr(J.parse(F.col("payload"))).alias("iam_roles"))
+    return with_iam_roles(normalized).select(*NORMALIZED_COLUMNS, "iam_roles")
 
 
 def baseline_error_rate(normalized: DataFrame) -> DataFrame:
@@ -196,7 +202,7 @@ def enrich(normalized: DataFrame, lookups: Lookups, earlier: DataFrame | None =
     df = (with_window(normalized).join(g, "ip", "left").join(o, "service", "left")
           .join(b, ["window_start", *K], "left"))
     df = _threat_tags(df, lookups.indicators)
-    df = df.withColumn("iam_roles", iam_roles_expr(J.parse(F.col("payload"))))
+    df = with_iam_roles(df)
     df = df.withColumn("baseline_error_rate", F.coalesce("baseline_error_rate", F.lit(0.0)))
     soc = F.to_json(F.struct("threat_tags", "owner_team", "baseline_error_rate"))
     df = df.withColumn("payload", F.when(F.ltrim(F.col("payload")).startswith("{"),
