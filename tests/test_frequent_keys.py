@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from logsentry.operators import enrich as E
 from logsentry.schemas import NORMALIZED_COLUMNS
 from logsentry.session import scratch_path, setting
+from logsentry.sources import tables as TB
 from logsentry.sources.lookups import load_lookups
 
 START = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
@@ -31,3 +32,13 @@ def test_rows_without_address_are_split_over_tasks(spark, small_dir):
         E.geo_enrich(rows, load_lookups(spark, small_dir)).write.parquet(path)
     assert spark.read.parquet(path).count() == n
     assert _most_rows_in_a_file(spark, path) < n
+
+
+def test_a_large_window_is_split_over_tasks(spark):
+    n = 15_000
+    rows = _wide_rows(spark, n).withColumn("at", F.lit(START))
+    path = scratch_path(spark, "windows")
+    span = (START, START + dt.timedelta(hours=1))
+    TB.write_windows(rows, path, "at", *span)
+    assert TB.read_windows(spark, path, rows.schema, "at", *span).distinct().count() == n
+    assert _most_rows_in_a_file(spark, path) < n
