@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from logsentry.operators import enrich as E
+from logsentry.plans import jobs, stages
 from logsentry.schemas import NORMALIZED_COLUMNS
 from logsentry.session import scratch_path, setting
 from logsentry.sources import tables as TB
@@ -42,3 +43,10 @@ def test_a_large_window_is_split_over_tasks(spark):
     TB.write_windows(rows, path, "at", *span)
     assert TB.read_windows(spark, path, rows.schema, "at", *span).distinct().count() == n
     assert _most_rows_in_a_file(spark, path) < n
+
+
+def test_error_rates_derive_no_other_fields(spark, small_dir, monkeypatch):
+    expected = E.error_rate_5m(jobs.normalized(spark, small_dir)).collect()
+    monkeypatch.setattr(stages, "_STAGES", {})
+    assert sorted(jobs.error_rate_5m(spark, small_dir).collect()) == sorted(expected)
+    assert not {"raw_fields", "normalized"} & {key[2] for key in stages._STAGES}
