@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -55,3 +56,12 @@ def test_appends_and_edits_keep_the_table_exact(vocabulary):
         changed, table = vocabulary.replace(piece, last, start, end, more)
         assert changed == piece[:start] + more + piece[end:]
         assert table == vocabulary.last_tokens(changed)
+
+
+def test_faster_split_gives_the_same_pieces():
+    every = [chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000]
+    rng = random.Random(5)
+    texts = ["".join(every), "".join(a + "a " for a in every), "".join(rng.choices(every[:0x250] + [" ", "'s", "\n"] * 90, k=50_000))]
+    plain = byte_pairs._spelled_out(byte_pairs.PIECES)
+    for text in texts:
+        assert plain.findall(text) == regex.findall(byte_pairs.PIECES, text)
