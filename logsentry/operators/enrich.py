@@ -168,9 +168,9 @@ def assign_owner(normalized: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 def _threat_tags(df: DataFrame, indicators: DataFrame) -> DataFrame:
-    ip_t = _tags(indicators, "ip", "ip")
-    user_t = _tags(indicators, "user", "identity")
-    svc_t = _tags(indicators, "service", "_skey", _service_key)
+    ip_t = stored_dim(_tags(indicators, "ip", "ip"), "ip-tags")
+    user_t = stored_dim(_tags(indicators, "user", "identity"), "user-tags")
+    svc_t = stored_dim(_tags(indicators, "service", "_skey", _service_key), "service-tags")
     out = (df.join(ip_t, "ip", "left").join(user_t, "identity", "left")
            .withColumn("_skey", _service_key(F.col("service"))).join(svc_t, "_skey", "left"))
     empty = F.array().cast("array<string>")

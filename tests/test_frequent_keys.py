@@ -35,6 +35,21 @@ def test_rows_without_address_are_split_over_tasks(spark, small_dir):
     assert _most_rows_in_a_file(spark, path) < n
 
 
+def test_threat_tags_split_frequent_keys_over_tasks(spark):
+    n = 45_000
+    columns = {c: F.lit("") for c in NORMALIZED_COLUMNS if c != "payload"} | {"timestamp": F.lit(START)}
+    rows = _wide_rows(spark, n).withColumns(columns).select(*NORMALIZED_COLUMNS)
+    rows = E.stored_dim(rows, "rows")  # so that Spark can't see that the keys are constant
+    # Made-up indicators, one of each kind, that no row matches.
+    indicators = spark.createDataFrame([("ip", "203.0.113.9", "scan"), ("user", "mallory", "leak"), ("service", "miner", "mine")],
+                                       "indicator_type string, indicator string, tag string")
+    path = scratch_path(spark, "tagged")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        E.tag_threats(rows, indicators).write.parquet(path)
+    assert spark.read.parquet(path).count() == n
+    assert _most_rows_in_a_file(spark, path) < n
+
+
 def test_a_large_window_is_split_over_tasks(spark):
     n = 15_000
     rows = _wide_rows(spark, n).withColumn("at", F.lit(START))
